@@ -1,0 +1,63 @@
+"""Tables stored as numbered version folders, for jobs that rewrite what they read.
+
+Spark cannot overwrite a Parquet table while a query reads it, and an
+overwrite stopped part-way leaves a broken table.  A versioned table writes
+each new state to ``<root>/v=<n>`` and marks it complete with Spark's
+``_SUCCESS`` file; readers take the highest complete version.  Old versions are
+kept, so any earlier state can be read again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class VersionedTable:
+    """A Parquet table under ``root`` whose states are numbered folders."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return path.getFileSystem(conf), jvm
+
+    def versions(self) -> list[int]:
+        """Numbers of the complete versions, ascending."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v="):
+                done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                if fs.exists(done):
+                    found.append(int(name[2:]))
+        return sorted(found)
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version}"
+
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path(version))
+
+    def read_latest(self) -> DataFrame | None:
+        """The highest complete version, or None for a table never written."""
+        found = self.versions()
+        return self.read(found[-1]) if found else None
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as ``version`` (replacing a partial one) and read it back."""
+        df.select(*self.schema.names).write.mode("overwrite").parquet(self.path(version))
+        return self.read(version)
+
+    def write_next(self, df: DataFrame) -> DataFrame:
+        found = self.versions()
+        return self.write(df, (found[-1] + 1) if found else 1)
