@@ -66,11 +66,13 @@ def surplus_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataF
 def latest_per_key(df: DataFrame, key: str, version_col: str) -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``version_col``.
 
-    Rows tied on the greatest version may be any one of them.  Uses ``max_by``
-    over a struct of the row, which Spark combines map-side.
+    Rows tied on the greatest version are settled by the other columns in
+    order (NULL lowest), so the pick is the same on every run and merging a
+    batch twice changes nothing.  ``max`` over a struct led by the version is
+    combined map-side like any other aggregate.
     """
-    others = [c for c in df.columns if c != key]
+    others = [c for c in df.columns if c not in (key, version_col)]
     picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.max_by(F.struct(*others), F.col(version_col)).alias("_row"))
+        F.max(F.struct(version_col, *others)).alias("_row"))
     return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c)
                            for c in df.columns])
