@@ -9,18 +9,13 @@ the same batch again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hirelake.operators import latest_per_key
-from hirelake.runtime import fresh_location
-from hirelake.schemas import RAW_APPLICATIONS, RAW_CANDIDATES, RAW_KEYS, RAW_SCHEMAS
-from hirelake.sources.raw import conform, read_raw
+from hirelake.schemas import RAW_KEYS
+from hirelake.sources.raw import conform
 from hirelake.sources.versions import VersionedTable
 
-# Load-time cutoffs that split the history into the batches merged by the jobs below.
-BATCH_CUTOFFS = ["2021-01-01T00:00:00+00:00", "2024-01-01T00:00:00+00:00"]
-
 
 def latest_versions(rows: DataFrame, table: str) -> DataFrame:
     """The latest loaded row per non-NULL id of a raw table."""
@@ -33,33 +28,3 @@ def merge_batch(store: VersionedTable, batch: DataFrame, table: str) -> DataFram
     merged = latest_versions(conform(batch, table) if current is None
                              else current.unionByName(conform(batch, table)), table)
     return store.write_next(merged)
-
-
-def load_batches(rows: DataFrame, cutoffs: list[str]) -> list[DataFrame]:
-    """Split raw rows into consecutive load-time batches at ``cutoffs``."""
-    bounds = [None] + [F.lit(c).cast("timestamp") for c in cutoffs] + [None]
-    batches = []
-    for lo, hi in zip(bounds, bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("loaded_at") > lo)
-        if hi is not None:
-            cond = cond & (F.col("loaded_at") <= hi)
-        batches.append(rows.where(cond))
-    return batches
-
-
-def current_table_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    store = VersionedTable(spark, fresh_location(spark, f"current-{table}"), RAW_SCHEMAS[table])
-    result = None
-    for batch in load_batches(read_raw(spark, folder, table), BATCH_CUTOFFS):
-        result = merge_batch(store, batch, table)
-    return result
-
-
-def current_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
-    return current_table_job(spark, folder, RAW_CANDIDATES)
-
-
-def current_applications_job(spark: SparkSession, folder: str) -> DataFrame:
-    return current_table_job(spark, folder, RAW_APPLICATIONS)

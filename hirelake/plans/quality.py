@@ -69,7 +69,11 @@ def dq_decision_before_application(raw_applications: DataFrame) -> DataFrame:
 def dq_duplicate_interview(raw_interviews: DataFrame) -> DataFrame:
     """Check 3: one alert per valid interview row that staging drops from its slot."""
     slots = valid_interviews(raw_interviews).select(*SLOT, "interview_id")
-    dropped = surplus_per_key(slots, SLOT, "interview_id")
+    return duplicate_slot_alerts(surplus_per_key(slots, SLOT, "interview_id"))
+
+
+def duplicate_slot_alerts(dropped: DataFrame) -> DataFrame:
+    """Check-3 alerts from (slot, interview_id) rows of dropped repeats."""
     # concat gives NULL when app_id or the date is NULL, as the log expects.
     text = F.concat(F.lit("Duplicate slot (app_id="), F.col("app_id").cast("string"),
                     F.lit(", date="), iso_date("interview_date"),

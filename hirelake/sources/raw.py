@@ -12,22 +12,24 @@ from pyspark.sql import functions as F
 
 from hirelake.schemas import RAW_SCHEMAS, RAW_TABLES
 
-# Writer and reader options that make a CSV round trip exact: NULL is an
-# unquoted empty field, an empty string is a quoted one, and surrounding white
-# space is kept on both sides.
-CSV_OPTIONS = {
+# CSV options that make a round trip exact.  The writer puts NULL as an
+# unquoted empty field and an empty string as a quoted one ("").  The reader
+# compares every parsed value with ``nullValue`` after the parser has turned
+# unquoted empty fields into ``nullValue`` and quoted ones into "", so it names a
+# NUL character there: only an unquoted empty field then reads as NULL (a value
+# consisting of exactly one NUL character would too).  Surrounding white space
+# is kept on both sides.
+_CSV_COMMON = {
     "header": "true",
-    "nullValue": "",
-    "emptyValue": '""',
-    "quoteAll": "false",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "mode": "FAILFAST",
 }
+CSV_WRITE_OPTIONS = {**_CSV_COMMON, "nullValue": "", "quoteAll": "false"}
+CSV_READ_OPTIONS = {**_CSV_COMMON, "nullValue": "\u0000", "multiLine": "true",
+                    "mode": "FAILFAST"}
 JSON_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -62,7 +64,7 @@ def read_export(spark: SparkSession, path: str, table: str, fmt: str) -> DataFra
     """An export of ``table`` in CSV, JSON lines or Parquet, read with the declared schema."""
     schema = RAW_SCHEMAS[table]
     if fmt == "csv":
-        reader = spark.read.options(**CSV_OPTIONS)
+        reader = spark.read.options(**CSV_READ_OPTIONS)
     elif fmt == "json":
         reader = spark.read.options(**JSON_OPTIONS)
     elif fmt == "parquet":
@@ -76,7 +78,7 @@ def write_export(df: DataFrame, path: str, fmt: str) -> None:
     """Write rows as an export that :func:`read_export` reads back unchanged."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**CSV_WRITE_OPTIONS)
     elif fmt == "json":
         writer = writer.options(**JSON_OPTIONS)
     elif fmt != "parquet":
