@@ -42,7 +42,7 @@ from hirelake.plans.quality import (
     number_alerts,
 )
 from hirelake.plans.staging import SLOT, stage_applications, stage_candidates, valid_interviews
-from hirelake.plans.warehouse import DERIVED_TABLES, METRIC_VIEWS
+from hirelake.plans.warehouse import METRIC_VIEWS
 from hirelake.schemas import (
     DECLARED_COLUMNS,
     RAW_APPLICATIONS,
@@ -88,30 +88,45 @@ def merge_by_app(previous: DataFrame, recomputed: DataFrame, apps: DataFrame) ->
             .select(*previous.columns))
 
 
+# The layers a run can keep current; each needs the ones before it.
+PARTS = ("staging", "alerts", "star", "mart")
+PART_TABLES = {
+    "staging": ["stg_candidates", "stg_applications", "stg_interviews"],
+    "alerts": CHECK_TABLES + ["dq_alerts"],
+    "star": ["dim_candidates", "dim_roles", "fact_applications", "fact_interviews"],
+    "mart": ["dm_hiring_process"],
+}
+
+
 class IncrementalWarehouse:
     """Derived tables under ``root``, kept current one run at a time.
 
-    ``database``, when given, names a catalog database whose tables and the two
-    metric views are pointed at the latest complete run after each run.
+    ``parts`` chooses the layers kept (all by default); staging is always kept
+    since every other layer reads it.  ``database``, when given, names a catalog
+    database whose tables and metric views point at the last complete run.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
+                 parts: Sequence[str] = PARTS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.parts = set(parts) | {"staging"}
         self.runs = VersionedTable(spark, f"{self.root}/_runs", RUN_SCHEMA)
 
     # -- reading -----------------------------------------------------------
-    def last_run(self) -> tuple[int, int] | None:
-        """(run number, mark) of the last completed run, or None before the first."""
-        done = self.runs.versions()
+    def last_run(self, before: int | None = None) -> tuple[int, int] | None:
+        """(run, mark) of the last completed run (below ``before``), or None."""
+        done = [v for v in self.runs.versions() if before is None or v < before]
         if not done:
             return None
         row = self.runs.read(done[-1]).first()
         return int(row["run"]), int(row["mark"])
 
-    def _store(self, name: str, schema: StructType) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema)
+    def tables(self) -> list[str]:
+        """The derived tables this warehouse keeps, in build order."""
+        return [t for p in PARTS if p in self.parts for t in PART_TABLES[p]
+                if not t.startswith("_")]
 
     def table(self, name: str) -> DataFrame:
         """A derived table as of the last completed run."""
@@ -123,7 +138,6 @@ class IncrementalWarehouse:
     # -- one run -----------------------------------------------------------
     def refresh(self, raw: dict[str, DataFrame]) -> DataFrame:
         """Process the raw rows loaded since the last run; row counts as refresh_warehouse."""
-        spark = self.spark
         last = self.last_run()
         run = 1 if last is None else last[0] + 1
         previous_mark = None if last is None else last[1]
@@ -131,6 +145,8 @@ class IncrementalWarehouse:
         marks = [raw[t].agg(F.max(F.unix_micros("loaded_at"))).first()[0] for t in RAW_TABLES]
         marks = [m for m in marks if m is not None]
         mark = max(marks) if marks else previous_mark
+        if last is None and mark is None:
+            mark = 0
         if last is not None and (mark is None or mark <= previous_mark):
             self._publish(last[0])
             return self.row_counts()
@@ -139,17 +155,30 @@ class IncrementalWarehouse:
             # Folded to a timestamp literal, so the filter reaches the Parquet scan.
             return F.timestamp_micros(F.lit(micros))
 
-        def loaded(df: DataFrame, lo, hi) -> DataFrame:
-            cond = F.col("loaded_at") <= at(hi)
-            if lo is not None:
-                cond = cond & (F.col("loaded_at") > at(lo))
-            return df.where(cond)
-
-        new = {t: loaded(raw[t], previous_mark, mark) for t in RAW_TABLES}
+        new = {t: raw[t].where((F.col("loaded_at") <= at(mark)) if previous_mark is None else
+                               (F.col("loaded_at") > at(previous_mark))
+                               & (F.col("loaded_at") <= at(mark)))
+               for t in RAW_TABLES}
         old = {t: (raw[t].where(F.col("loaded_at") <= at(previous_mark))
                    if previous_mark is not None else raw[t].limit(0))
                for t in RAW_TABLES}
-        seen = {t: loaded(raw[t], None, mark) for t in RAW_TABLES}
+        self.apply(run, mark, new, old)
+        self._publish(run)
+        return self.row_counts()
+
+    def apply(self, run: int, mark: int, new: dict[str, DataFrame],
+              old: dict[str, DataFrame], commit: bool = True) -> None:
+        """Write every kept table as version ``run`` from the last run before it.
+
+        ``new`` holds the raw rows of this run, ``old`` all raw rows of earlier
+        runs (read only for the alerts, and only on the keys the new rows
+        touch).  The run record goes last, so an interrupted run leaves the
+        previous state readable, and doing a run again rewrites the same
+        versions from the same inputs.
+        """
+        spark = self.spark
+        last = self.last_run(before=run)
+        seen = {t: old[t].unionByName(new[t]) for t in RAW_TABLES}
 
         def prev(name: str, empty: DataFrame) -> DataFrame:
             return empty.limit(0) if last is None else \
@@ -166,62 +195,72 @@ class IncrementalWarehouse:
         stg_i = self._write(run, "stg_interviews", lowest_per_key(
             prev("stg_interviews", new_slots).unionByName(new_slots), SLOT, "interview_id"))
 
-        # Data-quality alerts.
-        check1_new = dq_interview_before_application(new[RAW_INTERVIEWS], seen[RAW_APPLICATIONS]) \
-            .unionByName(dq_interview_before_application(old[RAW_INTERVIEWS], new[RAW_APPLICATIONS]))
-        check1 = self._write(run, CHECK_TABLES[0],
-                             prev(CHECK_TABLES[0], check1_new).unionByName(check1_new))
-        check2_new = dq_decision_before_application(new[RAW_APPLICATIONS])
-        check2 = self._write(run, CHECK_TABLES[1],
-                             prev(CHECK_TABLES[1], check2_new).unionByName(check2_new))
-        touched_slots = new_slots.select(*SLOT)
-        slot_rows = _null_safe_semi(
-            valid_interviews(seen[RAW_INTERVIEWS]).select(*SLOT, "interview_id"),
-            touched_slots, SLOT)
-        dup_recomputed = surplus_per_key(slot_rows, SLOT, "interview_id")
-        dup = self._write(run, CHECK_TABLES[2], _null_safe_anti(
-            prev(CHECK_TABLES[2], dup_recomputed), touched_slots, SLOT
-        ).unionByName(dup_recomputed))
-        alerts = (check1.withColumn("_check", F.lit(0))
-                  .unionByName(check2.withColumn("_check", F.lit(1)))
-                  .unionByName(duplicate_slot_alerts(dup).withColumn("_check", F.lit(2))))
-        self._write(run, "dq_alerts", number_alerts(alerts))
-
-        # Star schema.
-        self._write(run, "dim_candidates", dim_candidates(stg_c))
-        self._write(run, "dim_roles", dim_roles(spark))
-        new_facts = fact_applications(new_stg_a)
-        self._write(run, "fact_applications",
-                    prev("fact_applications", new_facts).unionByName(new_facts))
+        if "alerts" in self.parts:
+            check1_new = dq_interview_before_application(
+                new[RAW_INTERVIEWS], seen[RAW_APPLICATIONS]).unionByName(
+                dq_interview_before_application(old[RAW_INTERVIEWS], new[RAW_APPLICATIONS]))
+            check1 = self._write(run, CHECK_TABLES[0],
+                                 prev(CHECK_TABLES[0], check1_new).unionByName(check1_new))
+            check2_new = dq_decision_before_application(new[RAW_APPLICATIONS])
+            check2 = self._write(run, CHECK_TABLES[1],
+                                 prev(CHECK_TABLES[1], check2_new).unionByName(check2_new))
+            touched_slots = new_slots.select(*SLOT)
+            slot_rows = _null_safe_semi(
+                valid_interviews(seen[RAW_INTERVIEWS]).select(*SLOT, "interview_id"),
+                touched_slots, SLOT)
+            dup_recomputed = surplus_per_key(slot_rows, SLOT, "interview_id")
+            dup = self._write(run, CHECK_TABLES[2], _null_safe_anti(
+                prev(CHECK_TABLES[2], dup_recomputed), touched_slots, SLOT
+            ).unionByName(dup_recomputed))
+            alerts = (check1.withColumn("_check", F.lit(0))
+                      .unionByName(check2.withColumn("_check", F.lit(1)))
+                      .unionByName(duplicate_slot_alerts(dup).withColumn("_check", F.lit(2))))
+            self._write(run, "dq_alerts", number_alerts(alerts))
+
+        # Applications whose interview fact rows the new rows can change.
         fact_apps = (new_stg_a.select("app_id")
                      .unionByName(new_slots.select("app_id"))
                      .where(F.col("app_id").isNotNull()).distinct())
-        recomputed_fi = fact_interviews(stg_i.join(fact_apps, "app_id", "left_semi"),
-                                        stg_a.join(fact_apps, "app_id", "left_semi"))
-        self._write(run, "fact_interviews",
-                    merge_by_app(prev("fact_interviews", recomputed_fi), recomputed_fi, fact_apps))
-
-        # Hiring mart: applications reached by any new row.
-        new_cands = new_stg_c.select("candidate_id").distinct()
-        mart_apps = (fact_apps
-                     .unionByName(stg_a.join(new_cands, "candidate_id", "left_semi").select("app_id"))
-                     .distinct())
-        apps_part = stg_a.join(mart_apps, "app_id", "left_semi")
-        cands_part = stg_c.join(apps_part.select("candidate_id").distinct(),
-                                "candidate_id", "left_semi")
-        recomputed_mart = dm_hiring_process_from_staged(
-            cands_part, apps_part, stg_i.join(mart_apps, "app_id", "left_semi"))
-        self._write(run, "dm_hiring_process",
-                    merge_by_app(prev("dm_hiring_process", recomputed_mart),
-                                 recomputed_mart, mart_apps))
-
-        self.runs.write(spark.createDataFrame([(run, mark)], RUN_SCHEMA).coalesce(1), run)
-        self._publish(run)
-        return self.row_counts()
+
+        if "star" in self.parts:
+            self._write(run, "dim_candidates", dim_candidates(stg_c))
+            self._write(run, "dim_roles", dim_roles(spark))
+            new_facts = fact_applications(new_stg_a)
+            self._write(run, "fact_applications",
+                        prev("fact_applications", new_facts).unionByName(new_facts))
+            recomputed_fi = fact_interviews(stg_i.join(fact_apps, "app_id", "left_semi"),
+                                            stg_a.join(fact_apps, "app_id", "left_semi"))
+            self._write(run, "fact_interviews", merge_by_app(
+                prev("fact_interviews", recomputed_fi), recomputed_fi, fact_apps))
+
+        if "mart" in self.parts:
+            # Applications reached by any new row, also through their candidate.
+            new_cands = new_stg_c.select("candidate_id").distinct()
+            mart_apps = (fact_apps
+                         .unionByName(stg_a.join(new_cands, "candidate_id", "left_semi")
+                                      .select("app_id"))
+                         .distinct())
+            apps_part = stg_a.join(mart_apps, "app_id", "left_semi")
+            cands_part = stg_c.join(apps_part.select("candidate_id").distinct(),
+                                    "candidate_id", "left_semi")
+            recomputed_mart = dm_hiring_process_from_staged(
+                cands_part, apps_part, stg_i.join(mart_apps, "app_id", "left_semi"))
+            self._write(run, "dm_hiring_process", merge_by_app(
+                prev("dm_hiring_process", recomputed_mart), recomputed_mart, mart_apps))
+
+        if commit:
+            self.commit(run, mark)
+
+    def commit(self, run: int, mark: int) -> None:
+        """Record ``run`` as complete; its tables become the current state."""
+        self.runs.write(self.spark.createDataFrame([(run, mark)], RUN_SCHEMA).coalesce(1), run)
+
+    def table_at(self, name: str, run: int) -> DataFrame:
+        """A derived table as written by ``run``."""
+        return self.spark.read.parquet(f"{self.root}/{name}/v={run}")
 
     def _write(self, run: int, name: str, df: DataFrame) -> DataFrame:
-        store = self._store(name, df.schema)
-        return store.write(df, run)
+        return VersionedTable(self.spark, f"{self.root}/{name}", df.schema).write(df, run)
 
     def _publish(self, run: int) -> None:
         if not self.database:
@@ -229,23 +268,24 @@ class IncrementalWarehouse:
         spark = self.spark
         db = self.database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        for name in DERIVED_TABLES:
+        for name in self.tables():
             spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
             spark.sql(f"CREATE TABLE {db}.{name} USING parquet "
                       f"LOCATION '{self.root}/{name}/v={run}'")
-        for name, sql in METRIC_VIEWS.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS "
-                      f"{sql.format(mart=f'{db}.dm_hiring_process')}")
+        if "mart" in self.parts:
+            for name, sql in METRIC_VIEWS.items():
+                spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS "
+                          f"{sql.format(mart=f'{db}.dm_hiring_process')}")
 
     def row_counts(self) -> DataFrame:
-        """One row per derived table and metric view: relation, kind and rows."""
+        """One row per kept table and metric view: relation, kind and rows."""
         spark = self.spark
-        rows = [(n, "table", self.table(n).count()) for n in DERIVED_TABLES]
-        mart = self.table("dm_hiring_process")
-        view_name = "_incremental_mart"
-        mart.createOrReplaceTempView(view_name)
-        rows += [(n, "view", spark.sql(sql.format(mart=view_name)).count())
-                 for n, sql in METRIC_VIEWS.items()]
+        rows = [(n, "table", self.table(n).count()) for n in self.tables()]
+        if "mart" in self.parts:
+            view_name = "_incremental_mart"
+            self.table("dm_hiring_process").createOrReplaceTempView(view_name)
+            rows += [(n, "view", spark.sql(sql.format(mart=view_name)).count())
+                     for n, sql in METRIC_VIEWS.items()]
         return spark.createDataFrame(rows, "relation string, kind string, rows bigint")
 
 

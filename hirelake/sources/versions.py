@@ -48,6 +48,16 @@ class VersionedTable:
     def read(self, version: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path(version))
 
+    def read_below(self, version: int) -> DataFrame:
+        """The union of all complete versions below ``version`` (empty if none).
+
+        For tables used as append logs, where each version holds one run's rows.
+        """
+        paths = [self.path(v) for v in self.versions() if v < version]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def read_latest(self) -> DataFrame | None:
         """The highest complete version, or None for a table never written."""
         found = self.versions()
