@@ -45,12 +45,20 @@ def _alert(check: str, table: str, record_id, description) -> list:
 
 def dq_interview_before_application(raw_interviews: DataFrame,
                                     raw_applications: DataFrame) -> DataFrame:
-    """Check 1: one alert per (interview, application) pair on app_id dated too early."""
+    """Check 1: one alert per (interview, application) pair on app_id dated too early.
+
+    Application rows are first collapsed to (app_id, applied_date, copies), so
+    repeated application rows do not multiply the join; each surviving pair is
+    then repeated once per copy, which keeps one alert per raw pair.
+    """
     i = raw_interviews.select("interview_id", "app_id", "interview_date") \
         .where(F.col("app_id").isNotNull() & F.col("interview_date").isNotNull())
-    a = raw_applications.select("app_id", "applied_date") \
-        .where(F.col("app_id").isNotNull() & F.col("applied_date").isNotNull())
-    pairs = i.join(a, "app_id", "inner").where(F.col("interview_date") < F.col("applied_date"))
+    a = (raw_applications.select("app_id", "applied_date")
+         .where(F.col("app_id").isNotNull() & F.col("applied_date").isNotNull())
+         .groupBy("app_id", "applied_date").agg(F.count(F.lit(1)).alias("_copies")))
+    pairs = (i.join(a, "app_id", "inner")
+             .where(F.col("interview_date") < F.col("applied_date"))
+             .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))))
     text = F.concat(F.lit("interview_date ("), iso_date("interview_date"),
                     F.lit(") is before applied_date ("), iso_date("applied_date"), F.lit(")"))
     return pairs.select(*_alert("interview_before_application", RAW_INTERVIEWS,
