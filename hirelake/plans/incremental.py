@@ -133,7 +133,7 @@ class IncrementalWarehouse:
         last = self.last_run()
         if last is None:
             raise LookupError("no run has completed yet")
-        return self.spark.read.parquet(f"{self.root}/{name}/v={last[0]}")
+        return self.spark.read.parquet(self._path(name, last[0]))
 
     # -- one run -----------------------------------------------------------
     def refresh(self, raw: dict[str, DataFrame]) -> DataFrame:
@@ -182,7 +182,7 @@ class IncrementalWarehouse:
 
         def prev(name: str, empty: DataFrame) -> DataFrame:
             return empty.limit(0) if last is None else \
-                spark.read.schema(empty.schema).parquet(f"{self.root}/{name}/v={last[0]}")
+                spark.read.schema(empty.schema).parquet(self._path(name, last[0]))
 
         # Staging.
         new_stg_c = stage_candidates(new[RAW_CANDIDATES])
@@ -257,7 +257,11 @@ class IncrementalWarehouse:
 
     def table_at(self, name: str, run: int) -> DataFrame:
         """A derived table as written by ``run``."""
-        return self.spark.read.parquet(f"{self.root}/{name}/v={run}")
+        return self.spark.read.parquet(self._path(name, run))
+
+    def _path(self, name: str, run: int) -> str:
+        """The folder holding table ``name`` as written by ``run``."""
+        return VersionedTable(self.spark, f"{self.root}/{name}", StructType([])).path(run)
 
     def _write(self, run: int, name: str, df: DataFrame) -> DataFrame:
         return VersionedTable(self.spark, f"{self.root}/{name}", df.schema).write(df, run)
@@ -271,7 +275,7 @@ class IncrementalWarehouse:
         for name in self.tables():
             spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
             spark.sql(f"CREATE TABLE {db}.{name} USING parquet "
-                      f"LOCATION '{self.root}/{name}/v={run}'")
+                      f"LOCATION '{self._path(name, run)}'")
         if "mart" in self.parts:
             for name, sql in METRIC_VIEWS.items():
                 spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS "

@@ -75,8 +75,11 @@ def read_export(spark: SparkSession, path: str, table: str, fmt: str) -> DataFra
 
 
 def write_export(df: DataFrame, path: str, fmt: str) -> None:
-    """Write rows as an export that :func:`read_export` reads back unchanged."""
-    writer = df.write.mode("overwrite")
+    """Write rows as a new export at ``path`` that :func:`read_export` reads back unchanged.
+
+    An existing ``path`` is an error: an export is never written over other files.
+    """
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
     elif fmt == "json":

@@ -2,13 +2,16 @@
 
 Spark cannot overwrite a Parquet table while a query reads it, and an
 overwrite stopped part-way leaves a broken table.  A versioned table writes
-each new state to ``<root>/v=<n>`` and marks it complete with Spark's
-``_SUCCESS`` file; readers take the highest complete version.  Old versions are
-kept, so any earlier state can be read again.
+each new state of version ``n`` to a fresh attempt folder ``<root>/v=<n>/a=<id>``
+and Spark's ``_SUCCESS`` file marks the attempt complete; readers take a
+complete attempt of the highest version.  Nothing is ever deleted: an attempt
+stopped part-way is simply never read, and old versions stay readable.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,23 +30,33 @@ class VersionedTable:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return path.getFileSystem(conf), jvm
 
-    def versions(self) -> list[int]:
-        """Numbers of the complete versions, ascending."""
+    def _complete(self) -> dict[int, str]:
+        """Version number -> path of one complete attempt (the first by name)."""
         fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        Path = jvm.org.apache.hadoop.fs.Path
+        root = Path(self.root)
+        found: dict[int, str] = {}
         if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(done):
-                    found.append(int(name[2:]))
-        return sorted(found)
+            return found
+        for version in fs.listStatus(root):
+            name = version.getPath().getName()
+            if not (version.isDirectory() and name.startswith("v=")):
+                continue
+            attempts = sorted(a.getPath().getName() for a in fs.listStatus(version.getPath())
+                              if a.isDirectory() and a.getPath().getName().startswith("a="))
+            for attempt in attempts:
+                if fs.exists(Path(Path(version.getPath(), attempt), "_SUCCESS")):
+                    found[int(name[2:])] = f"{self.root}/{name}/{attempt}"
+                    break
+        return found
+
+    def versions(self) -> list[int]:
+        """Numbers of the complete versions, ascending."""
+        return sorted(self._complete())
 
     def path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
+        """Where a complete attempt of ``version`` lives."""
+        return self._complete()[version]
 
     def read(self, version: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path(version))
@@ -53,7 +66,8 @@ class VersionedTable:
 
         For tables used as append logs, where each version holds one run's rows.
         """
-        paths = [self.path(v) for v in self.versions() if v < version]
+        complete = self._complete()
+        paths = [complete[v] for v in sorted(complete) if v < version]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -64,9 +78,10 @@ class VersionedTable:
         return self.read(found[-1]) if found else None
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as ``version`` (replacing a partial one) and read it back."""
-        df.select(*self.schema.names).write.mode("overwrite").parquet(self.path(version))
-        return self.read(version)
+        """Write ``df`` as ``version`` in a fresh attempt folder and read that attempt back."""
+        target = f"{self.root}/v={version}/a={uuid.uuid4().hex}"
+        df.select(*self.schema.names).write.mode("errorifexists").parquet(target)
+        return self.spark.read.schema(self.schema).parquet(target)
 
     def write_next(self, df: DataFrame) -> DataFrame:
         found = self.versions()
