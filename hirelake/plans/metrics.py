@@ -23,7 +23,7 @@ from hirelake.plans.model import (
     mart_from_folder,
 )
 from hirelake.plans.staging import stage_applications, stage_candidates, stage_interviews
-from hirelake.schemas import RAW_APPLICATIONS, RAW_CANDIDATES, RAW_INTERVIEWS
+from hirelake.schemas import PASSED, RAW_APPLICATIONS, RAW_CANDIDATES, RAW_INTERVIEWS
 from hirelake.sources.raw import read_raw
 
 
@@ -124,6 +124,35 @@ def hire_rate_by_source(mart: DataFrame) -> DataFrame:
                         / F.col("closed_applications").cast("double")))
 
 
+def hiring_funnel_by_role(mart: DataFrame, stg_interviews: DataFrame) -> DataFrame:
+    """Per role level and application month: how far applications got.
+
+    ``applications`` counts distinct mart applications applied that month,
+    ``interviewed`` those with at least one staged interview, ``passed`` those
+    with a staged pass, and ``hired`` those with a mart row that is a hire
+    (decided, with a pass).  Rows without an applied date are left out.  The
+    interview side is one aggregate row per application, so a hot application
+    adds one row, not its interviews.
+    """
+    apps = (mart.where(F.col("applied_date").isNotNull())
+            .groupBy("app_id", "role_level", month_start("applied_date").alias("applied_month"))
+            .agg(F.bool_or(F.col("decision_date").isNotNull()
+                           & (F.col("passed_interview_count") > 0)).alias("_hired")))
+    interviews = stg_interviews.where(F.col("app_id").isNotNull()).groupBy("app_id").agg(
+        F.bool_or(F.col("outcome") == PASSED).alias("_passed"))
+    joined = apps.join(interviews, "app_id", "left")
+    counts = joined.groupBy("role_level", "applied_month").agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.count_if(F.col("_passed").isNotNull()).alias("interviewed"),
+        F.count_if(F.coalesce(F.col("_passed"), F.lit(False))).alias("passed"),
+        F.count_if(F.col("_hired")).alias("hired"))
+    return (counts.join(F.broadcast(dim_roles(mart.sparkSession)), "role_level", "inner")
+            .select("role_level", "level_order", "applied_month",
+                    month_label("applied_month").alias("month_label"),
+                    "applications", "interviewed", "passed", "hired")
+            .orderBy("level_order", "applied_month"))
+
+
 def monthly_applications_by_source(mart: DataFrame) -> DataFrame:
     """Mart rows and distinct candidates per source and application month."""
     return (mart.groupBy(F.col("candidate_source").alias("source"),
@@ -300,6 +329,11 @@ def hire_rate_by_source_job(spark: SparkSession, folder: str) -> DataFrame:
     return hire_rate_by_source(mart_from_folder(spark, folder))
 
 
+def hiring_funnel_by_role_job(spark: SparkSession, folder: str) -> DataFrame:
+    return hiring_funnel_by_role(mart_from_folder(spark, folder),
+                                 stage_interviews(read_raw(spark, folder, RAW_INTERVIEWS)))
+
+
 def monthly_applications_by_source_job(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_applications_by_source(mart_from_folder(spark, folder))
 
