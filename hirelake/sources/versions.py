@@ -3,13 +3,15 @@
 Spark cannot overwrite a Parquet table while a query reads it, and an
 overwrite stopped part-way leaves a broken table.  A versioned table writes
 each new state of version ``n`` to a fresh attempt folder ``<root>/v=<n>/a=<id>``
-and Spark's ``_SUCCESS`` file marks the attempt complete; readers take a
-complete attempt of the highest version.  Nothing is ever deleted: an attempt
+(ids sort by write time) and Spark's ``_SUCCESS`` file marks the attempt
+complete; readers take the latest complete attempt of the highest version, so
+a version written again after a stop replaces the earlier attempt.  Nothing is ever deleted: an attempt
 stopped part-way is simply never read, and old versions stay readable.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +33,7 @@ class VersionedTable:
         return path.getFileSystem(conf), jvm
 
     def _complete(self) -> dict[int, str]:
-        """Version number -> path of one complete attempt (the first by name)."""
+        """Version number -> path of its latest complete attempt."""
         fs, jvm = self._fs()
         Path = jvm.org.apache.hadoop.fs.Path
         root = Path(self.root)
@@ -42,8 +44,9 @@ class VersionedTable:
             name = version.getPath().getName()
             if not (version.isDirectory() and name.startswith("v=")):
                 continue
-            attempts = sorted(a.getPath().getName() for a in fs.listStatus(version.getPath())
-                              if a.isDirectory() and a.getPath().getName().startswith("a="))
+            attempts = sorted((a.getPath().getName() for a in fs.listStatus(version.getPath())
+                               if a.isDirectory() and a.getPath().getName().startswith("a=")),
+                              reverse=True)
             for attempt in attempts:
                 if fs.exists(Path(Path(version.getPath(), attempt), "_SUCCESS")):
                     found[int(name[2:])] = f"{self.root}/{name}/{attempt}"
@@ -55,7 +58,7 @@ class VersionedTable:
         return sorted(self._complete())
 
     def path(self, version: int) -> str:
-        """Where a complete attempt of ``version`` lives."""
+        """Where the latest complete attempt of ``version`` lives."""
         return self._complete()[version]
 
     def read(self, version: int) -> DataFrame:
@@ -79,7 +82,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as ``version`` in a fresh attempt folder and read that attempt back."""
-        target = f"{self.root}/v={version}/a={uuid.uuid4().hex}"
+        target = f"{self.root}/v={version}/a={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.select(*self.schema.names).write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(self.schema).parquet(target)
 

@@ -1,0 +1,31 @@
+"""Numbered-version tables: latest complete attempt wins, unfinished ones are ignored."""
+
+from __future__ import annotations
+
+import os
+
+from hirelake.runtime import fresh_location
+from hirelake.sources.versions import VersionedTable
+
+
+def test_versions_and_attempts(spark):
+    root = fresh_location(spark, "versions-test")
+    table = VersionedTable(spark, root, spark.range(1).schema)
+    assert table.read_latest() is None
+    assert table.read_below(5).count() == 0
+    table.write(spark.range(3), 1)
+    table.write(spark.range(5), 1)
+    table.write(spark.range(7), 2)
+    assert table.versions() == [1, 2]
+    assert table.read(1).count() == 5
+    assert table.read_latest().count() == 7
+    assert table.read_below(3).count() == 12
+
+    # An attempt whose write never finished (no _SUCCESS marker) is never read.
+    unfinished = f"{root}/v=3/a=99999999999999999999-unfinished"
+    spark.range(100).write.parquet(unfinished)
+    os.remove(unfinished.removeprefix("file:") + "/_SUCCESS")
+    assert table.versions() == [1, 2]
+    assert table.write_next(spark.range(2)).count() == 2
+    assert table.versions() == [1, 2, 3]
+    assert table.read_latest().count() == 2
