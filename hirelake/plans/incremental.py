@@ -5,16 +5,18 @@ Each run takes the raw rows loaded after the previous run's mark (the greatest
 updates the nine derived tables so that they equal a full rebuild over all rows
 loaded so far.  The updates touch only what the new rows can change:
 
-* staged candidates, staged applications and the application fact are appends;
+* staged candidates, staged applications, the candidate dimension and the
+  application fact only grow, and are kept as append logs: a run writes only
+  its new rows (plus a full copy every few runs, so reads stay short);
 * staged interviews merge the new slots by lowest id (NULL lowest);
 * the interview fact and the hiring mart are recomputed for the applications
   the new rows reach (new applications, new interview slots, applications of
   candidates with new rows) and merged in by ``app_id``;
-* alerts of checks 1 and 2 are appended, check 3 is recomputed for the slots
+* alerts of checks 1 and 2 are append logs too, check 3 is recomputed for the slots
   the new rows reach, and the log is renumbered 1..N in check order.
 
-Every table is written as version ``run`` of a numbered-version folder, and a
-run record is written last.  Readers, and the next run, use the versions named
+Every other table is written as version ``run`` of a numbered-version folder,
+and a run record is written last.  Readers, and the next run, use the versions named
 by the last complete run record, so a run stopped part-way changes nothing
 and is simply done again by the next run.  Raw tables are only read.
 """
@@ -50,7 +52,7 @@ from hirelake.schemas import (
     RAW_INTERVIEWS,
     RAW_TABLES,
 )
-from hirelake.sources.versions import VersionedTable
+from hirelake.sources.versions import AppendLog, VersionedTable
 
 # A completed run: its number and the greatest loaded_at it processed, in
 # microseconds since the epoch.
@@ -61,6 +63,10 @@ RUN_SCHEMA = StructType([StructField("run", LongType()), StructField("mark", Lon
 CHECK_TABLES = ["_dq_interview_before_application", "_dq_decision_before_application",
                 "_dq_duplicate_interview"]
 
+# Tables no new raw row can change or remove rows of, kept as append logs.
+APPEND_TABLES = {"stg_candidates", "stg_applications", "dim_candidates", "fact_applications",
+                 CHECK_TABLES[0], CHECK_TABLES[1]}
+
 
 def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``cols`` equal (NULL equal to NULL) a row of ``keys``."""
@@ -133,7 +139,7 @@ class IncrementalWarehouse:
         last = self.last_run()
         if last is None:
             raise LookupError("no run has completed yet")
-        return self.spark.read.parquet(self._path(name, last[0]))
+        return self.table_at(name, last[0])
 
     # -- one run -----------------------------------------------------------
     def refresh(self, raw: dict[str, DataFrame]) -> DataFrame:
@@ -182,16 +188,14 @@ class IncrementalWarehouse:
 
         def prev(name: str, empty: DataFrame) -> DataFrame:
             return empty.limit(0) if last is None else \
-                spark.read.schema(empty.schema).parquet(self._path(name, last[0]))
+                spark.read.schema(empty.schema).parquet(*self._paths(name, last[0]))
 
         # Staging.
         new_stg_c = stage_candidates(new[RAW_CANDIDATES])
         new_stg_a = stage_applications(new[RAW_APPLICATIONS])
         new_slots = valid_interviews(new[RAW_INTERVIEWS]).select(*DECLARED_COLUMNS[RAW_INTERVIEWS])
-        stg_c = self._write(run, "stg_candidates",
-                            prev("stg_candidates", new_stg_c).unionByName(new_stg_c))
-        stg_a = self._write(run, "stg_applications",
-                            prev("stg_applications", new_stg_a).unionByName(new_stg_a))
+        stg_c = self._append(run, "stg_candidates", new_stg_c)
+        stg_a = self._append(run, "stg_applications", new_stg_a)
         stg_i = self._write(run, "stg_interviews", lowest_per_key(
             prev("stg_interviews", new_slots).unionByName(new_slots), SLOT, "interview_id"))
 
@@ -199,11 +203,9 @@ class IncrementalWarehouse:
             check1_new = dq_interview_before_application(
                 new[RAW_INTERVIEWS], seen[RAW_APPLICATIONS]).unionByName(
                 dq_interview_before_application(old[RAW_INTERVIEWS], new[RAW_APPLICATIONS]))
-            check1 = self._write(run, CHECK_TABLES[0],
-                                 prev(CHECK_TABLES[0], check1_new).unionByName(check1_new))
-            check2_new = dq_decision_before_application(new[RAW_APPLICATIONS])
-            check2 = self._write(run, CHECK_TABLES[1],
-                                 prev(CHECK_TABLES[1], check2_new).unionByName(check2_new))
+            check1 = self._append(run, CHECK_TABLES[0], check1_new)
+            check2 = self._append(run, CHECK_TABLES[1],
+                                  dq_decision_before_application(new[RAW_APPLICATIONS]))
             touched_slots = new_slots.select(*SLOT)
             slot_rows = _null_safe_semi(
                 valid_interviews(seen[RAW_INTERVIEWS]).select(*SLOT, "interview_id"),
@@ -223,11 +225,9 @@ class IncrementalWarehouse:
                      .where(F.col("app_id").isNotNull()).distinct())
 
         if "star" in self.parts:
-            self._write(run, "dim_candidates", dim_candidates(stg_c))
+            self._append(run, "dim_candidates", dim_candidates(new_stg_c))
             self._write(run, "dim_roles", dim_roles(spark))
-            new_facts = fact_applications(new_stg_a)
-            self._write(run, "fact_applications",
-                        prev("fact_applications", new_facts).unionByName(new_facts))
+            self._append(run, "fact_applications", fact_applications(new_stg_a))
             recomputed_fi = fact_interviews(stg_i.join(fact_apps, "app_id", "left_semi"),
                                             stg_a.join(fact_apps, "app_id", "left_semi"))
             self._write(run, "fact_interviews", merge_by_app(
@@ -257,15 +257,23 @@ class IncrementalWarehouse:
 
     def table_at(self, name: str, run: int) -> DataFrame:
         """A derived table as written by ``run``."""
-        return self.spark.read.parquet(self._path(name, run))
+        return self.spark.read.parquet(*self._paths(name, run))
 
-    def _path(self, name: str, run: int) -> str:
-        """The folder holding table ``name`` as written by ``run``."""
-        return VersionedTable(self.spark, f"{self.root}/{name}", StructType([])).path(run)
+    def _paths(self, name: str, run: int) -> list[str]:
+        """The folders holding table ``name`` as of ``run``."""
+        if name in APPEND_TABLES:
+            return AppendLog(self.spark, f"{self.root}/{name}").paths(run)
+        return [VersionedTable(self.spark, f"{self.root}/{name}", StructType([])).path(run)]
 
     def _write(self, run: int, name: str, df: DataFrame) -> DataFrame:
         return VersionedTable(self.spark, f"{self.root}/{name}", df.schema).write(df, run)
 
+    def _append(self, run: int, name: str, rows: DataFrame) -> DataFrame:
+        """Add this run's ``rows`` to an append log; returns the whole table as of ``run``."""
+        log = AppendLog(self.spark, f"{self.root}/{name}", rows.schema)
+        log.write(rows, run)
+        return log.read(run)
+
     def _publish(self, run: int) -> None:
         if not self.database:
             return
@@ -273,9 +281,14 @@ class IncrementalWarehouse:
         db = self.database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         for name in self.tables():
-            spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-            spark.sql(f"CREATE TABLE {db}.{name} USING parquet "
-                      f"LOCATION '{self._path(name, run)}'")
+            paths = self._paths(name, run)
+            if name in APPEND_TABLES:
+                # An append log spans several folders, so it is published as a view.
+                union = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+                spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {union}")
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
+                spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{paths[0]}'")
         if "mart" in self.parts:
             for name, sql in METRIC_VIEWS.items():
                 spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS "

@@ -89,3 +89,58 @@ class VersionedTable:
     def write_next(self, df: DataFrame) -> DataFrame:
         found = self.versions()
         return self.write(df, (found[-1] + 1) if found else 1)
+
+
+class AppendLog:
+    """A table that only grows, stored as one part per run plus periodic full copies.
+
+    Run ``n`` writes only its own rows, as version ``n`` of ``<root>/delta``, so a
+    run costs what it adds rather than the whole table.  Every ``compact_every``
+    runs it also writes all rows so far as version ``n`` of ``<root>/base``; a
+    reader takes the latest base at or below the run it wants plus the parts
+    after it, so no read lists more than ``compact_every`` folders however many
+    runs there have been.  Writing a run again (after a stop) writes fresh
+    attempts of the same versions from the same inputs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None,
+                 compact_every: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.compact_every = compact_every
+
+    def _tables(self, schema: StructType) -> tuple[VersionedTable, VersionedTable]:
+        return (VersionedTable(self.spark, f"{self.root}/delta", schema),
+                VersionedTable(self.spark, f"{self.root}/base", schema))
+
+    def paths(self, upto: int) -> list[str]:
+        """Folders that together hold every row of the runs up to ``upto``."""
+        deltas, bases = (t._complete() for t in self._tables(StructType([])))
+        below = [v for v in bases if v <= upto]
+        start = max(below) if below else 0
+        found = [bases[start]] if below else []
+        return found + [deltas[v] for v in sorted(deltas) if start < v <= upto]
+
+    def read(self, upto: int) -> DataFrame:
+        """Every row of the runs up to ``upto`` (empty if none)."""
+        paths = self.paths(upto)
+        if not paths:
+            if self.schema is None:
+                raise LookupError(f"nothing written under {self.root}")
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*paths)
+
+    def write(self, rows: DataFrame, run: int) -> DataFrame:
+        """Add ``rows`` as run ``run``; returns them as stored."""
+        schema = self.schema or rows.schema
+        deltas, bases = self._tables(schema)
+        # Whether a full copy is due depends only on earlier runs, so a run
+        # written again decides the same way and replaces any earlier attempt.
+        earlier = self.paths(run - 1)
+        stored = deltas.write(rows, run)
+        if len(earlier) >= self.compact_every:
+            whole = self.spark.read.schema(schema).parquet(*earlier, deltas.path(run))
+            bases.write(whole, run)
+        return stored

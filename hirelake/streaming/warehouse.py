@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hirelake.plans.incremental import IncrementalWarehouse
 from hirelake.schemas import RAW_SCHEMAS, RAW_TABLES
-from hirelake.sources.versions import VersionedTable
+from hirelake.sources.versions import AppendLog, VersionedTable
 from hirelake.streaming.sources import rows_of, tagged_raw_streams
 
 # A metric output: a function of the current hiring mart.
@@ -36,7 +36,7 @@ class StreamingWarehouse:
         self.outputs = outputs or {}
         needed = set(parts) | ({"mart"} if self.outputs else set())
         self.warehouse = IncrementalWarehouse(spark, self.root, parts=sorted(needed))
-        self.raw_logs = {t: VersionedTable(spark, f"{self.root}/_raw/{t}", RAW_SCHEMAS[t])
+        self.raw_logs = {t: AppendLog(spark, f"{self.root}/_raw/{t}", RAW_SCHEMAS[t])
                          for t in RAW_TABLES}
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -47,7 +47,7 @@ class StreamingWarehouse:
             new = {t: log.write(rows_of(batch, t), run) for t, log in self.raw_logs.items()}
         finally:
             batch.unpersist()
-        old = {t: log.read_below(run) for t, log in self.raw_logs.items()}
+        old = {t: log.read(run - 1) for t, log in self.raw_logs.items()}
         marks = [new[t].agg(F.max(F.unix_micros("loaded_at"))).first()[0] for t in RAW_TABLES]
         mark = max([m for m in marks if m is not None], default=0)
         self.warehouse.apply(run, mark, new, old, commit=False)

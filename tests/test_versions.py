@@ -1,11 +1,12 @@
-"""Numbered-version tables: latest complete attempt wins, unfinished ones are ignored."""
+"""Numbered-version tables and append logs: latest complete attempt wins, unfinished
+ones are ignored, and an append log reads the same with or without full copies."""
 
 from __future__ import annotations
 
 import os
 
 from hirelake.runtime import fresh_location
-from hirelake.sources.versions import VersionedTable
+from hirelake.sources.versions import AppendLog, VersionedTable
 
 
 def test_versions_and_attempts(spark):
@@ -29,3 +30,26 @@ def test_versions_and_attempts(spark):
     assert table.write_next(spark.range(2)).count() == 2
     assert table.versions() == [1, 2, 3]
     assert table.read_latest().count() == 2
+
+
+def test_append_log_keeps_every_run_and_stays_short(spark):
+    root = fresh_location(spark, "append-log-test")
+    log = AppendLog(spark, root, spark.range(1).schema, compact_every=3)
+    assert log.read(4).count() == 0
+    expected = []
+    for run in range(1, 9):
+        ids = list(range(run * 10, run * 10 + run))
+        expected += ids
+        stored = log.write(spark.createDataFrame([(i,) for i in ids], "id bigint"), run)
+        assert sorted(r.id for r in stored.collect()) == ids
+        assert sorted(r.id for r in log.read(run).collect()) == sorted(expected)
+        assert len(log.paths(run)) <= 3
+    # Earlier runs stay readable as they were.
+    assert log.read(2).count() == 1 + 2
+
+    # A run written again replaces its earlier attempt, full copy included
+    # (run 7 is one of the runs that write a full copy).
+    before_7, run_8 = expected[:21], expected[28:]
+    log.write(spark.createDataFrame([(1,)], "id bigint"), 7)
+    assert sorted(r.id for r in log.read(7).collect()) == sorted(before_7 + [1])
+    assert sorted(r.id for r in log.read(8).collect()) == sorted(before_7 + [1] + run_8)
