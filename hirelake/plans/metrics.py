@@ -23,7 +23,7 @@ from hirelake.plans.model import (
     mart_from_folder,
 )
 from hirelake.plans.staging import stage_applications, stage_candidates, stage_interviews
-from hirelake.schemas import PASSED, RAW_APPLICATIONS, RAW_CANDIDATES, RAW_INTERVIEWS
+from hirelake.schemas import NO_SHOW, PASSED, RAW_APPLICATIONS, RAW_CANDIDATES, RAW_INTERVIEWS
 from hirelake.sources.raw import read_raw
 
 
@@ -170,6 +170,31 @@ def interview_outcomes_by_month(fact_interviews_df: DataFrame) -> DataFrame:
                  F.count_distinct("app_id").alias("applications")))
 
 
+def interview_load_by_week(fact_interviews_df: DataFrame) -> DataFrame:
+    """Interviews held per ISO week and outcome, with the week's no-show share.
+
+    Weeks start on Monday; ``iso_year`` is the year of the week's Thursday, so
+    the days around New Year fall in the ISO year their week belongs to. The
+    week totals come from a window over the aggregated rows (at most one row
+    per outcome in a week), never over the interviews themselves.
+    """
+    week = F.date_trunc("week", "interview_date").cast("date")
+    by_outcome = (fact_interviews_df
+                  .where(F.col("interview_date").isNotNull())
+                  .groupBy(week.alias("interview_week"), "outcome")
+                  .agg(F.count(F.lit(1)).alias("interviews"),
+                       F.count_distinct("app_id").alias("applications")))
+    in_week = Window.partitionBy("interview_week")
+    no_shows = F.sum(F.when(F.col("outcome") == NO_SHOW, F.col("interviews"))
+                     .otherwise(F.lit(0))).over(in_week)
+    return by_outcome.select(
+        "interview_week",
+        F.year(F.date_add("interview_week", 3)).alias("iso_year"),
+        F.weekofyear("interview_week").alias("iso_week"),
+        "outcome", "interviews", "applications",
+        (no_shows / F.sum("interviews").over(in_week)).cast("double").alias("no_show_share"))
+
+
 def _day_stats(closed: DataFrame) -> list[Column]:
     return [F.count(F.lit(1)).alias("closed_applications"),
             F.avg("days_to_decision").cast("double").alias("avg_days"),
@@ -376,6 +401,12 @@ def top_candidates_by_applications_job(spark: SparkSession, folder: str) -> Data
         stage_applications(read_raw(spark, folder, RAW_APPLICATIONS)))
 
 
+def interview_load_by_week_job(spark: SparkSession, folder: str) -> DataFrame:
+    return interview_load_by_week(
+        fact_interviews(stage_interviews(read_raw(spark, folder, RAW_INTERVIEWS)),
+                        stage_applications(read_raw(spark, folder, RAW_APPLICATIONS))))
+
+
 def interview_outcomes_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     return interview_outcomes_by_month(
         fact_interviews(stage_interviews(read_raw(spark, folder, RAW_INTERVIEWS)),

@@ -73,6 +73,7 @@ VALID_ROLES = [name for name, _ in ROLE_LEVELS]
 # Interview outcomes accepted by staging.
 VALID_OUTCOMES = ["Passed", "Rejected", "No Show"]
 PASSED = "Passed"
+NO_SHOW = "No Show"
 
 # Sourcing channels the ATS is meant to use (staging does not enforce them).
 KNOWN_SOURCES = ["LinkedIn", "Referral", "Career Page", "Job Board"]

@@ -71,6 +71,7 @@ JOBS = {
     "open_application_aging": metrics.open_application_aging_job,
     "top_candidates_by_applications": metrics.top_candidates_by_applications_job,
     "interview_outcomes_by_month": metrics.interview_outcomes_by_month_job,
+    "interview_load_by_week": metrics.interview_load_by_week_job,
     "current_candidates": _current_job(RAW_CANDIDATES),
     "current_applications": _current_job(RAW_APPLICATIONS),
 }
