@@ -124,6 +124,21 @@ def hire_rate_by_source(mart: DataFrame) -> DataFrame:
                         / F.col("closed_applications").cast("double")))
 
 
+def source_quality_by_month(mart: DataFrame) -> DataFrame:
+    """Per source and application month: mart rows and the share with a pass.
+
+    Shows whether a sourcing channel's quality drifts over time; rows without an
+    applied date are left out.
+    """
+    dated = mart.where(F.col("applied_date").isNotNull())
+    return (dated.groupBy(F.col("candidate_source").alias("source"),
+                          month_start("applied_date").alias("applied_month"))
+            .agg(F.count(F.lit(1)).alias("applications"),
+                 F.count_if(F.col("passed_interview_count") > 0).alias("passed_applications"))
+            .withColumn("pass_rate", F.col("passed_applications").cast("double")
+                        / F.col("applications").cast("double")))
+
+
 def hiring_funnel_by_role(mart: DataFrame, stg_interviews: DataFrame) -> DataFrame:
     """Per role level and application month: how far applications got.
 
@@ -354,6 +369,10 @@ def hire_rate_by_source_job(spark: SparkSession, folder: str) -> DataFrame:
     return hire_rate_by_source(mart_from_folder(spark, folder))
 
 
+def source_quality_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    return source_quality_by_month(mart_from_folder(spark, folder))
+
+
 def hiring_funnel_by_role_job(spark: SparkSession, folder: str) -> DataFrame:
     return hiring_funnel_by_role(mart_from_folder(spark, folder),
                                  stage_interviews(read_raw(spark, folder, RAW_INTERVIEWS)))

@@ -1,0 +1,62 @@
+-- source quality by month: the result stated in DuckDB SQL over the raw tables, for comparison.
+WITH ws AS (SELECT chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(32)||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288) AS chars),
+stg_c AS (
+  SELECT candidate_id, trim(full_name, ws.chars) AS full_name, trim(source, ws.chars) AS source,
+         profile_created_date
+  FROM raw_candidates, ws
+  WHERE candidate_id IS NOT NULL AND full_name IS NOT NULL
+),
+stg_a AS (
+  SELECT app_id, candidate_id, role_level, applied_date, decision_date, expected_salary
+  FROM raw_applications
+  WHERE app_id IS NOT NULL AND candidate_id IS NOT NULL
+    AND role_level IN ('Junior', 'Senior', 'Executive')
+),
+stg_i AS (
+  SELECT interview_id, app_id, interview_date, outcome
+  FROM (SELECT *, row_number() OVER (PARTITION BY app_id, interview_date, outcome
+                                     ORDER BY interview_id NULLS FIRST) AS rn
+        FROM raw_interviews WHERE outcome IN ('Passed', 'Rejected', 'No Show')) ranked
+  WHERE rn = 1
+),
+fact_a AS (
+  SELECT app_id, candidate_id, role_level, applied_date, decision_date, expected_salary,
+         CAST(decision_date - applied_date AS BIGINT) AS days_to_decision,
+         CASE WHEN decision_date IS NULL THEN 'Active' ELSE 'Closed' END AS pipeline_status
+  FROM stg_a
+),
+fact_i AS (
+  SELECT i.interview_id, i.app_id, i.interview_date, i.outcome, a.candidate_id, a.applied_date
+  FROM stg_i i JOIN stg_a a ON i.app_id = a.app_id
+),
+mart AS (
+  SELECT f.app_id, f.candidate_id, d.full_name AS candidate_name, d.source AS candidate_source,
+         f.role_level, f.applied_date, f.decision_date, f.pipeline_status, f.days_to_decision,
+         f.expected_salary,
+         CAST(count(*) FILTER (WHERE i.outcome = 'Passed') AS BIGINT) AS passed_interview_count
+  FROM fact_a f
+  JOIN stg_c d ON f.candidate_id = d.candidate_id
+  LEFT JOIN fact_i i ON f.app_id = i.app_id
+  GROUP BY f.app_id, f.candidate_id, d.full_name, d.source, f.role_level, f.applied_date,
+           f.decision_date, f.pipeline_status, f.days_to_decision, f.expected_salary
+),
+roles AS (
+  SELECT * FROM (VALUES ('Junior', 1), ('Senior', 2), ('Executive', 3)) t(role_level, level_order)
+),
+today AS (SELECT CAST(now() AT TIME ZONE 'UTC' AS DATE) AS d),
+active AS (
+  SELECT m.app_id, m.candidate_id, m.role_level,
+         CAST(unnest(generate_series(CAST(date_trunc('month', m.applied_date) AS TIMESTAMP),
+                                     CAST(date_trunc('month', coalesce(m.decision_date, today.d)) AS TIMESTAMP),
+                                     INTERVAL 1 MONTH)) AS DATE) AS active_month
+  FROM mart m, today
+  WHERE m.applied_date IS NOT NULL
+),
+hires AS (
+  SELECT * FROM mart WHERE decision_date IS NOT NULL AND passed_interview_count > 0
+)
+SELECT candidate_source AS source, CAST(date_trunc('month', applied_date) AS DATE) AS applied_month,
+       count(*) AS applications,
+       count(*) FILTER (WHERE passed_interview_count > 0) AS passed_applications,
+       CAST(count(*) FILTER (WHERE passed_interview_count > 0) AS DOUBLE) / count(*) AS pass_rate
+FROM mart WHERE applied_date IS NOT NULL GROUP BY 1, 2

@@ -63,6 +63,7 @@ JOBS = {
     "cumulative_hires_by_source": metrics.cumulative_hires_by_source_job,
     "monthly_hires_by_role": metrics.monthly_hires_by_role_job,
     "hire_rate_by_source": metrics.hire_rate_by_source_job,
+    "source_quality_by_month": metrics.source_quality_by_month_job,
     "hiring_funnel_by_role": metrics.hiring_funnel_by_role_job,
     "monthly_applications_by_source": metrics.monthly_applications_by_source_job,
     "expected_salary_by_role": metrics.expected_salary_by_role_job,
