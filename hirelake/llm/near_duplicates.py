@@ -26,8 +26,9 @@ NGRAM_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 ROWS_PER_BAND = 6
-# n-grams of the documents that one block of an exact comparison holds.
+# What one block of an exact comparison may hold.
 BLOCK_NGRAMS = 1_500_000
+BLOCK_DOCUMENTS = 2_000
 
 
 def band_count(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = ROWS_PER_BAND) -> int:
@@ -120,26 +121,46 @@ def connected(links: DataFrame) -> DataFrame:
 
 def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many n-grams each set on the left has in common with each on the right."""
-    counts = np.zeros((len(left), len(right)), np.float32)
-    every = np.concatenate([*left, *([] if right is left else right)])
-    met, place, times = np.unique(every, return_inverse=True, return_counts=True)
-    common = np.cumsum(times > 1) - 1
-    common[times == 1] = -1
-    column = common[place]
-    owner = np.repeat(np.arange(len(left) + (0 if right is left else len(right))),
-                      [len(grams) for grams in (left if right is left else [*left, *right])])
-    owner, column = owner[column >= 0], column[column >= 0]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    total = int(column[-1]) + 1 if len(column) else 0
-    width = max(256, 16_000_000 // (len(left) + len(right)))
-    for first in range(0, total, width):
-        begin, end = np.searchsorted(column, [first, first + width])
-        table = np.zeros((owner.max() + 1 if len(owner) else 1, min(width, total - first)), np.float32)
-        table[owner[begin:end], column[begin:end] - first] = 1
-        if len(table) < len(left) + (0 if right is left else len(right)):
-            table = np.pad(table, ((0, len(left) + (0 if right is left else len(right)) - len(table)), (0, 0)))
-        counts += table[:len(left)] @ (table if right is left else table[len(left):]).T
+    shape = len(left), len(right)
+    every = [np.concatenate(sets) for sets in (left, right)]
+    if left is right:
+        met, times = np.unique(every[0], return_counts=True)
+        met = met[times > 1]
+    else:
+        met = np.intersect1d(*every)
+    sides = []
+    for sets, grams in zip((left, right), every):
+        owner = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
+        inside = np.isin(grams, met)
+        column = np.searchsorted(met, grams[inside])
+        order = np.argsort(column, kind="stable")
+        sides.append((owner[inside][order], column[order], np.bincount(column, minlength=len(met))))
+    (owner, column, times), (other, other_column, other_times) = sides
+    # Common n-grams are counted by a product of tables, rare ones pair by pair.
+    common = times * other_times > shape[0] * shape[1] / 64
+    counts = np.zeros(shape, np.float32)
+    chosen = np.flatnonzero(common)
+    for first in range(0, len(chosen), 2048):
+        columns = chosen[first:first + 2048]
+        tables = []
+        for size, (held, at, _) in zip(shape, sides):
+            place = np.full(len(met), -1)
+            place[columns] = np.arange(len(columns))
+            inside = place[at] >= 0
+            tables.append(np.zeros((size, len(columns)), np.float32))
+            tables[-1][held[inside], place[at[inside]]] = 1
+        counts += tables[0] @ tables[1].T
+    owner, column = owner[~common[column]], column[~common[column]]
+    starts, upto = np.cumsum(other_times) - other_times, np.cumsum(other_times[column])
+    first = 0
+    while first < len(owner):
+        done = upto[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(upto, done + 4_000_000, "right")))
+        partners = other_times[column[first:last]]
+        each = np.repeat(starts[column[first:last]] - (np.cumsum(partners) - partners), partners)
+        pairs = np.repeat(owner[first:last], partners) * shape[1] + other[each + np.arange(len(each))]
+        counts += np.bincount(pairs, minlength=shape[0] * shape[1]).reshape(shape)
+        first = last
     return counts
 
 
@@ -147,7 +168,7 @@ def compare_blocks(rows: pd.DataFrame, size: int, similarity: float) -> pd.DataF
     """Links among the documents of one block, or between those of two blocks.
 
     For each document: how many others are similar, and the lowest that it hangs together
-    with here.  Copies count by the size of their class.
+    with here.
     """
     hashes = WordHashes()
     rows = rows.sort_values(["block", "node"], ignore_index=True)
@@ -162,29 +183,29 @@ def compare_blocks(rows: pd.DataFrame, size: int, similarity: float) -> pd.DataF
     sizes = np.array([len(grams) for grams in sets], np.float32)
     first, second = (sizes, sizes) if within else (sizes[:split], sizes[split:])
     alike = shared >= similarity * (first[:, None] + second - shared) - 1e-3
-    nodes = rows["node"].to_numpy()
     if within:
         np.fill_diagonal(alike, False)
-        links = alike.sum(axis=1)
-    else:
-        links = np.concatenate([alike.sum(axis=1), alike.sum(axis=0)])
-        alike = np.block([[np.zeros((split, split), bool), alike],
-                          [alike.T, np.zeros((len(sets) - split,) * 2, bool)]])
-    roots = np.arange(len(sets))
+    links = alike.sum(axis=1) if within else np.concatenate([alike.sum(axis=1), alike.sum(axis=0)])
+    second_from, count = 0 if within else split, np.int32(len(sets))
+    roots = np.arange(count, dtype=np.int32)
     while True:
-        lowest = np.minimum(roots, np.where(alike, roots, len(sets)).min(axis=1))
+        lowest = roots.copy()
+        for part, axis, other in ((slice(len(alike)), 1, roots[None, second_from:]),
+                                  (slice(second_from, None), 0, roots[:len(alike), None])):
+            lowest[part] = np.minimum(lowest[part], np.where(alike, other, count).min(axis=axis))
         lowest = lowest[lowest]
         if (lowest == roots).all():
             break
         roots = lowest
-    # Within two blocks rows are not in order of their ids: take the lowest id of each root.
+    # Rows of two blocks are not in the order of their ids: take the lowest id of each root.
+    nodes = rows["node"].to_numpy()
     low = pd.Series(nodes).groupby(roots).min()
     return pd.DataFrame({"node": nodes, "root": low.loc[roots].to_numpy(), "links": links})
 
 
 def join_similar(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id", size: int = NGRAM_WORDS,
                  similarity: float = SIMILARITY, recall: float = RECALL,
-                 block_ngrams: int = BLOCK_NGRAMS) -> DataFrame:
+                 block_ngrams: int = BLOCK_NGRAMS, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """One row for each document of ``docs``; ids must be integers that occur once.
 
     ``class_id``: the lowest document that it hangs together with through similar texts,
@@ -205,7 +226,8 @@ def join_similar(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id",
     texts = docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text")).join(members, "node")
     # Texts that hang together are compared in blocks: each block with itself and the others.
     weight = (F.length("text") / 6 + 1).cast("long")
-    blocks = texts.groupBy("root").agg((1 + F.floor(F.sum(weight) / block_ngrams)).cast("int").alias("blocks"))
+    blocks = texts.groupBy("root").agg((1 + F.floor(F.greatest(
+        F.sum(weight) / block_ngrams, F.count("*") / block_documents))).cast("int").alias("blocks"))
     texts = (texts.join(blocks, "root")
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -223,6 +245,15 @@ def join_similar(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id",
                     F.coalesce("links", F.lit(0)).cast("long").alias("n_links")))
 
 
+def drop_similar(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` with only the lowest document of each group that hangs together.
+
+    Documents without words stay, as they are similar to nothing.
+    """
+    found = join_similar(docs, text=text, doc_id=doc_id)
+    return docs.join(found.where(F.col("class_id") == F.col(doc_id)).select(doc_id), doc_id, "left_semi").select(*docs.columns)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the group of near copies that it belongs to, and its similar texts."""
     return join_similar(spark.read.parquet(f"{folder}/documents.parquet"))
