@@ -75,8 +75,9 @@ class WordVectors:
     """Vectors of words, by word; those of unknown words are made when they are met.
 
     ``known`` gives the rows of ``matrix`` that stay, and ``make`` the vectors of a list
-    of other words.  Once more than ``room`` of those are kept they are forgotten, so a
-    task's memory stays bounded however many different words it meets.
+    of other words.  Vectors of zeros are not stored: they share row 0, which must be such a
+    one if there are any.  Once more than ``room`` vectors or five times as many words are
+    kept they are forgotten, so a task's memory stays bounded however many words it meets.
     """
 
     def __init__(self, known: dict[str, int], matrix: np.ndarray,
@@ -86,18 +87,20 @@ class WordVectors:
 
     def learn(self, found: Iterable[Iterable[str]]) -> None:
         """Make sure that every word of these texts has a vector."""
-        if self.used - len(self.base) > self.room:
+        if self.used - len(self.base) > self.room or len(self.rows) - len(self.known) > 5 * self.room:
             self.rows, self.matrix, self.used = dict(self.known), self.base, len(self.base)
         new = list(set().union(*found) - self.rows.keys())
         if not new:
             return
-        upto = self.used + len(new)
+        made = self.make(new)
+        filled = made.any(axis=1)
+        upto = self.used + int(filled.sum())
         if upto > len(self.matrix):
             larger = np.zeros((max(upto, 2 * len(self.matrix)), self.matrix.shape[1]), self.matrix.dtype)
             larger[:self.used] = self.matrix[:self.used]
             self.matrix = larger
-        self.matrix[self.used:upto] = self.make(new)
-        self.rows.update(zip(new, range(self.used, upto)))
+        self.matrix[self.used:upto] = made[filled]
+        self.rows.update(zip(new, np.where(filled, self.used + np.cumsum(filled) - 1, 0).tolist()))
         self.used = upto
 
     def of(self, found: Sequence[str]) -> np.ndarray:

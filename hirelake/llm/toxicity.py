@@ -24,10 +24,12 @@ from hirelake.llm.text import WordVectors, annotate
 # Labelled documents of each label to learn from: a bound on the training work.
 DOCUMENTS_PER_LABEL = 3000
 LANDMARKS = 96
-GAP_WEIGHT = 0.5
+GAP_WEIGHT = 0.75
 # Characters from the first to the last of a subsequence, at most.
 REACH = 6
 SHARPNESS = 5
+# Words less like any landmark count as not like it: raised, their likeness is nearly 0.
+LEAST_LIKENESS = 0.4
 # Put before each word, so that how a word begins counts as well.
 WORD_START = "^"
 
@@ -49,13 +51,13 @@ class Landmarks:
         self.letter = np.zeros(0x110000, np.int64)
         for number, character in enumerate(letters, 1):
             self.letter[ord(character)] = number
-        self.table = np.zeros((1, len(landmarks)), np.float32)
         self.row = np.zeros(self.size ** 3, np.int64)
         word, key, weight, scale = self._subsequences(landmarks)
         met, rows = np.unique(key, return_inverse=True)
         self.row[met] = np.arange(1, len(met) + 1)
         self.table = np.zeros((len(met) + 1, len(landmarks)), np.float32)
         np.add.at(self.table, (rows + 1, word), weight / scale[word])
+        self.most = self.table.max(axis=1)
 
     def _subsequences(self, words: Sequence[str]):
         """Word, key and weight of each subsequence of known letters; scale of each word."""
@@ -77,11 +79,13 @@ class Landmarks:
     def likeness(self, words: Sequence[str]) -> np.ndarray:
         """A row for each word, a column for each landmark."""
         words = [word.strip(_EDGES) for word in words]
+        made = np.zeros((len(words), self.table.shape[1]), np.float32)
         owner, key, weight, scale = self._subsequences(words)
         rows = self.row[key]
-        shared = np.flatnonzero(rows)
+        # No likeness can exceed the sum of what each subsequence adds at most.
+        highest = np.bincount(owner, weight * self.most[rows], len(words)) / scale
+        shared = np.flatnonzero((rows > 0) & (highest[owner] > LEAST_LIKENESS))
         shared = shared[np.argsort(owner[shared], kind="stable")]
-        made = np.zeros((len(words), self.table.shape[1]), np.float32)
         if len(shared):
             at, first = np.unique(owner[shared], return_index=True)
             each = self.table[rows[shared]] * (weight[shared] / scale[owner[shared]])[:, None].astype(np.float32)
@@ -105,16 +109,20 @@ class SentenceFeatures:
         self.vectors = WordVectors({}, np.zeros((1, len(landmarks)), np.float32), self.landmarks.likeness)
 
     def of(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-        """For each text a matrix with a row for each sentence, at least one."""
+        """For each text a row for each sentence with a word like a landmark, after one of
+        zeros, which stands for all other sentences."""
         split = [split_sentences(text) for text in texts]
         self.vectors.learn(found for sentences in split for found in sentences)
+        number, none = self.vectors.rows, self.vectors.base
         for sentences in split:
-            if not sentences:
-                yield self.vectors.base
+            rows = np.array([number[word] for found in sentences for word in found], np.int64)
+            marked = np.flatnonzero(rows)
+            if not len(marked):
+                yield none
                 continue
-            starts = np.cumsum([0] + [len(found) for found in sentences[:-1]])
-            yield np.maximum.reduceat(
-                self.vectors.of([word for found in sentences for word in found]), starts)
+            sentence = np.repeat(np.arange(len(sentences)), [len(found) for found in sentences])[marked]
+            starts = np.flatnonzero(np.diff(sentence, prepend=-1))
+            yield np.vstack([none, np.maximum.reduceat(self.vectors.matrix[rows[marked]], starts)])
 
 
 @dataclass

@@ -56,11 +56,20 @@ def surplus_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataF
         .select(*[counted[k] for k in keys], counted[order_col], "_copies", "_kept")
     surplus = F.col("_copies") - F.when(
         F.col(order_col).eqNullSafe(F.col("_kept")), F.lit(1)).otherwise(F.lit(0))
-    return (joined
-            .withColumn("_n", surplus.cast("int"))
-            .where(F.col("_n") > 0)
-            .withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("_n"))))
-            .select(*keys, order_col))
+    return repeat_rows(joined.withColumn("_n", surplus), "_n").select(*keys, order_col)
+
+
+def repeat_rows(df: DataFrame, times: str, at_once: int = 10_000) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column.
+
+    Rows are repeated in portions of ``at_once``, so no count needs an array of its size.
+    A count of zero, below zero or NULL gives no row.
+    """
+    portions = (df.where(F.col(times) > 0)
+                .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col(times).cast("long") - 1, F.lit(at_once).cast("long")))))
+    here = F.least(F.lit(at_once), F.col(times) - F.col("_from")).cast("int")
+    return (portions.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), here)))
+            .drop(times, "_from", "_copy"))
 
 
 def latest_per_key(df: DataFrame, key: str, version_col: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Incremental warehouse refresh: process only raw rows loaded since the last run.
 
-Each run takes the raw rows loaded after the previous run's mark (the greatest
-``loaded_at`` it processed) up to the current greatest ``loaded_at``, and
+Each raw table has a mark: the greatest ``loaded_at`` that the last run processed.  A run
+takes the rows loaded since, and those loaded exactly at the mark that landed later, and
 updates the nine derived tables so that they equal a full rebuild over all rows
 loaded so far.  The updates touch only what the new rows can change:
 
@@ -27,9 +27,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from hirelake.operators import lowest_per_key, surplus_per_key
+from hirelake.plans.metrics import cumulative_hires_by_source, monthly_active_applications
 from hirelake.plans.model import (
     dim_candidates,
     dim_roles,
@@ -44,7 +45,7 @@ from hirelake.plans.quality import (
     number_alerts,
 )
 from hirelake.plans.staging import SLOT, stage_applications, stage_candidates, valid_interviews
-from hirelake.plans.warehouse import METRIC_VIEWS
+from hirelake.plans.warehouse import publish_metric_views
 from hirelake.schemas import (
     DECLARED_COLUMNS,
     RAW_APPLICATIONS,
@@ -52,11 +53,13 @@ from hirelake.schemas import (
     RAW_INTERVIEWS,
     RAW_TABLES,
 )
+from hirelake.sources.catalog import point_table
 from hirelake.sources.versions import AppendLog, VersionedTable
 
-# A completed run: its number and the greatest loaded_at it processed, in
-# microseconds since the epoch.
-RUN_SCHEMA = StructType([StructField("run", LongType()), StructField("mark", LongType())])
+# A completed run: its number and, for each raw table, the greatest loaded_at that it
+# processed, in microseconds since the epoch.
+RUN_SCHEMA = StructType([StructField("run", LongType()),
+                         StructField("marks", MapType(StringType(), LongType()))])
 
 # Unnumbered alerts of the three checks, kept apart so each can be updated on
 # its own; the slot columns of check 3 say which slot an alert belongs to.
@@ -121,13 +124,13 @@ class IncrementalWarehouse:
         self.runs = VersionedTable(spark, f"{self.root}/_runs", RUN_SCHEMA)
 
     # -- reading -----------------------------------------------------------
-    def last_run(self, before: int | None = None) -> tuple[int, int] | None:
-        """(run, mark) of the last completed run (below ``before``), or None."""
+    def last_run(self, before: int | None = None) -> tuple[int, dict[str, int]] | None:
+        """(run, marks) of the last completed run (below ``before``), or None."""
         done = [v for v in self.runs.versions() if before is None or v < before]
         if not done:
             return None
         row = self.runs.read(done[-1]).first()
-        return int(row["run"]), int(row["mark"])
+        return int(row["run"]), row["marks"]
 
     def tables(self) -> list[str]:
         """The derived tables this warehouse keeps, in build order."""
@@ -145,34 +148,36 @@ class IncrementalWarehouse:
     def refresh(self, raw: dict[str, DataFrame]) -> DataFrame:
         """Process the raw rows loaded since the last run; row counts as refresh_warehouse."""
         last = self.last_run()
-        run = 1 if last is None else last[0] + 1
-        previous_mark = None if last is None else last[1]
-
-        marks = [raw[t].agg(F.max(F.unix_micros("loaded_at"))).first()[0] for t in RAW_TABLES]
-        marks = [m for m in marks if m is not None]
-        mark = max(marks) if marks else previous_mark
-        if last is None and mark is None:
-            mark = 0
-        if last is not None and (mark is None or mark <= previous_mark):
-            self._publish(last[0])
-            return self.row_counts()
-
-        def at(micros: int):
-            # Folded to a timestamp literal, so the filter reaches the Parquet scan.
-            return F.timestamp_micros(F.lit(micros))
-
-        new = {t: raw[t].where((F.col("loaded_at") <= at(mark)) if previous_mark is None else
-                               (F.col("loaded_at") > at(previous_mark))
-                               & (F.col("loaded_at") <= at(mark)))
-               for t in RAW_TABLES}
-        old = {t: (raw[t].where(F.col("loaded_at") <= at(previous_mark))
-                   if previous_mark is not None else raw[t].limit(0))
-               for t in RAW_TABLES}
-        self.apply(run, mark, new, old)
-        self._publish(run)
+        run, marks = (1, {}) if last is None else (last[0] + 1, dict(last[1]))
+        new, old, at_mark, found = {}, {}, {}, last is None
+        for name in RAW_TABLES:
+            rows, mark = raw[name], marks.get(name)
+            if mark is None:
+                new[name], old[name] = rows, rows.limit(0)
+            else:
+                # Folded to a timestamp literal, so the filter reaches the Parquet scan.
+                at = F.timestamp_micros(F.lit(mark))
+                taken = self._taken(name, rows.schema).read(last[0])
+                new[name] = rows.where(F.col("loaded_at") > at).unionByName(
+                    rows.where(F.col("loaded_at") == at).exceptAll(taken))
+                old[name] = rows.where(F.col("loaded_at") < at).unionByName(taken)
+            latest = new[name].agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+            if latest is not None:
+                marks[name], found = latest, True
+            if name in marks:
+                at_mark[name] = rows.where(F.col("loaded_at") == F.timestamp_micros(F.lit(marks[name])))
+        if found:
+            for name, rows in at_mark.items():
+                self._taken(name, rows.schema).write(rows, run)
+            self.apply(run, marks, new, old)
+        self._publish(run if found else last[0])
         return self.row_counts()
 
-    def apply(self, run: int, mark: int, new: dict[str, DataFrame],
+    def _taken(self, name: str, schema: StructType) -> VersionedTable:
+        """Raw rows loaded exactly at the mark that earlier runs have processed."""
+        return VersionedTable(self.spark, f"{self.root}/_at_mark/{name}", schema)
+
+    def apply(self, run: int, marks: dict[str, int], new: dict[str, DataFrame],
               old: dict[str, DataFrame], commit: bool = True) -> None:
         """Write every kept table as version ``run`` from the last run before it.
 
@@ -249,11 +254,11 @@ class IncrementalWarehouse:
                 prev("dm_hiring_process", recomputed_mart), recomputed_mart, mart_apps))
 
         if commit:
-            self.commit(run, mark)
+            self.commit(run, marks)
 
-    def commit(self, run: int, mark: int) -> None:
+    def commit(self, run: int, marks: dict[str, int]) -> None:
         """Record ``run`` as complete; its tables become the current state."""
-        self.runs.write(self.spark.createDataFrame([(run, mark)], RUN_SCHEMA).coalesce(1), run)
+        self.runs.write(self.spark.createDataFrame([(run, marks)], RUN_SCHEMA).coalesce(1), run)
 
     def table_at(self, name: str, run: int) -> DataFrame:
         """A derived table as written by ``run``."""
@@ -287,22 +292,18 @@ class IncrementalWarehouse:
                 union = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
                 spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {union}")
             else:
-                spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-                spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{paths[0]}'")
+                point_table(spark, f"{db}.{name}", paths[0])
         if "mart" in self.parts:
-            for name, sql in METRIC_VIEWS.items():
-                spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS "
-                          f"{sql.format(mart=f'{db}.dm_hiring_process')}")
+            publish_metric_views(spark, db)
 
     def row_counts(self) -> DataFrame:
         """One row per kept table and metric view: relation, kind and rows."""
         spark = self.spark
         rows = [(n, "table", self.table(n).count()) for n in self.tables()]
         if "mart" in self.parts:
-            view_name = "_incremental_mart"
-            self.table("dm_hiring_process").createOrReplaceTempView(view_name)
-            rows += [(n, "view", spark.sql(sql.format(mart=view_name)).count())
-                     for n, sql in METRIC_VIEWS.items()]
+            mart = self.table("dm_hiring_process")
+            rows += [("monthly_active_applications", "view", monthly_active_applications(mart).count()),
+                     ("cumulative_hires_by_source", "view", cumulative_hires_by_source(mart).count())]
         return spark.createDataFrame(rows, "relation string, kind string, rows bigint")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import days_between
+from hirelake.operators import repeat_rows
 from hirelake.schemas import (
     PASSED,
     RAW_APPLICATIONS,
@@ -131,9 +132,11 @@ def dm_hiring_process_as_loaded(raw_candidates: DataFrame, raw_applications: Dat
 
 def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows added and removed between two versions of the mart, as multisets."""
-    added = after.exceptAll(before).select(F.lit("added").alias("change"), *MART_COLUMNS)
-    removed = before.exceptAll(after).select(F.lit("removed").alias("change"), *MART_COLUMNS)
-    return added.unionByName(removed)
+    balance = (after.withColumn("_n", F.lit(1)).unionByName(before.withColumn("_n", F.lit(-1)))
+               .groupBy(*MART_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0"))
+    return repeat_rows(balance.select(
+        F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change"), *MART_COLUMNS,
+        F.abs("_n").alias("_n")), "_n")
 
 
 def mart_changes_between_loads(raw_candidates: DataFrame, raw_applications: DataFrame,
@@ -156,10 +159,6 @@ def dim_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
     return dim_candidates(stage_candidates(read_raw(spark, folder, RAW_CANDIDATES)))
 
 
-def dim_roles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_roles(spark)
-
-
 def fact_applications_job(spark: SparkSession, folder: str) -> DataFrame:
     return fact_applications(stage_applications(read_raw(spark, folder, RAW_APPLICATIONS)))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import is_blank, iso_date, utc_date
-from hirelake.operators import number_rows, surplus_per_key
+from hirelake.operators import number_rows, repeat_rows, surplus_per_key
 from hirelake.plans.model import dm_hiring_process
 from hirelake.plans.staging import (
     SLOT,
@@ -35,8 +35,6 @@ from hirelake.schemas import (
 )
 from hirelake.sources.raw import read_raw, read_raw_tables
 
-ALERT_COLUMNS = ["check_name", "source_table", "record_id", "description"]
-
 
 def _alert(check: str, table: str, record_id, description) -> list:
     return [F.lit(check).alias("check_name"), F.lit(table).alias("source_table"),
@@ -56,9 +54,8 @@ def dq_interview_before_application(raw_interviews: DataFrame,
     a = (raw_applications.select("app_id", "applied_date")
          .where(F.col("app_id").isNotNull() & F.col("applied_date").isNotNull())
          .groupBy("app_id", "applied_date").agg(F.count(F.lit(1)).alias("_copies")))
-    pairs = (i.join(a, "app_id", "inner")
-             .where(F.col("interview_date") < F.col("applied_date"))
-             .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))))
+    pairs = repeat_rows(
+        i.join(a, "app_id", "inner").where(F.col("interview_date") < F.col("applied_date")), "_copies")
     text = F.concat(F.lit("interview_date ("), iso_date("interview_date"),
                     F.lit(") is before applied_date ("), iso_date("applied_date"), F.lit(")"))
     return pairs.select(*_alert("interview_before_application", RAW_INTERVIEWS,
@@ -194,28 +191,19 @@ def _dropped_slot_rows(raw_interviews: DataFrame) -> DataFrame:
     """Valid interview rows staging drops as repeats, with their load times.
 
     The kept row of a slot is one copy of its lowest id; which copy is open,
-    so the copy loaded first is taken as the kept one.  Everything is an
-    aggregate or a join on the slot, so no slot is ever held whole in a task.
+    so the copy loaded first is taken as the kept one.  Only slots with more than one
+    row are joined, and no slot is ever held whole in a task.
     """
-    rows = valid_interviews(raw_interviews).select(*SLOT, "interview_id", "loaded_at")
-    kept = stage_interviews(raw_interviews).select(
-        *[F.col(k).alias(f"_k_{k}") for k in SLOT], F.col("interview_id").alias("_kept"))
-    on_slot = [rows[k].eqNullSafe(kept[f"_k_{k}"]) for k in SLOT]
-    # Earliest load among the copies of each slot's kept id.
-    kept_load = (rows.join(kept, on_slot, "inner")
-                 .where(F.col("interview_id").eqNullSafe(F.col("_kept")))
-                 .groupBy(*[F.col(f"_k_{k}") for k in SLOT], "_kept")
-                 .agg(F.min("loaded_at").alias("_kept_load")))
-    marked = rows.join(kept_load, [rows[k].eqNullSafe(kept_load[f"_k_{k}"]) for k in SLOT],
-                       "inner")
-    is_kept_copy = (F.col("interview_id").eqNullSafe(F.col("_kept"))
-                    & F.col("loaded_at").eqNullSafe(F.col("_kept_load")))
-    tagged = marked.groupBy(*SLOT, "interview_id", "loaded_at").agg(
-        F.count(F.lit(1)).alias("_n"), F.bool_or(is_kept_copy).alias("_kept_here"))
-    n = F.col("_n") - F.when(F.col("_kept_here"), F.lit(1)).otherwise(F.lit(0))
-    return (tagged.withColumn("_m", n.cast("int")).where(F.col("_m") > 0)
-            .withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("_m"))))
-            .select(*SLOT, "interview_id", "loaded_at"))
+    rows = (valid_interviews(raw_interviews).groupBy(*SLOT, "interview_id", "loaded_at")
+            .agg(F.count(F.lit(1)).alias("_n")))
+    # A struct orders a NULL id, and a NULL load time, lowest.
+    first = (rows.groupBy(*[F.col(k).alias(f"_k_{k}") for k in SLOT])
+             .agg(F.min(F.struct("interview_id", "loaded_at")).alias("_kept"), F.sum("_n").alias("_all"))
+             .where("_all > 1"))
+    tagged = rows.join(first, [rows[k].eqNullSafe(first[f"_k_{k}"]) for k in SLOT])
+    kept_here = F.struct("interview_id", "loaded_at").eqNullSafe(F.col("_kept"))
+    surplus = F.col("_n") - F.when(kept_here, 1).otherwise(0)
+    return repeat_rows(tagged.select(*SLOT, "interview_id", "loaded_at", surplus.alias("_n")), "_n")
 
 
 def orphan_applications(stg_applications: DataFrame, stg_candidates: DataFrame) -> DataFrame:
@@ -345,11 +333,6 @@ def dq_duplicate_interview_job(spark: SparkSession, folder: str) -> DataFrame:
     return dq_duplicate_interview(read_raw(spark, folder, RAW_INTERVIEWS))
 
 
-def dq_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dq_alerts(read_raw(spark, folder, RAW_INTERVIEWS),
-                     read_raw(spark, folder, RAW_APPLICATIONS))
-
-
 def dq_alert_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     # The summary needs no ids, so it reads the unnumbered log.
     return dq_alert_summary(unnumbered_alerts(read_raw_tables(spark, folder)))
@@ -359,10 +342,6 @@ def staging_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return staging_row_counts(read_raw_tables(spark, folder))
 
 
-def staging_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    return staging_rejects(read_raw_tables(spark, folder))
-
-
 def orphan_applications_job(spark: SparkSession, folder: str) -> DataFrame:
     return orphan_applications(stage_applications(read_raw(spark, folder, RAW_APPLICATIONS)),
                                stage_candidates(read_raw(spark, folder, RAW_CANDIDATES)))

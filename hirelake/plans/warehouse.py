@@ -21,10 +21,11 @@ from hirelake.plans.model import (
     fact_interviews,
     mart_from_folder,
 )
-from hirelake.plans.quality import dq_alerts
+from hirelake.plans.quality import dq_alerts, staging_rejects
 from hirelake.plans.staging import stage_applications, stage_candidates, stage_interviews
 from hirelake.runtime import fresh_database, fresh_location
 from hirelake.schemas import RAW_APPLICATIONS, RAW_CANDIDATES, RAW_INTERVIEWS
+from hirelake.sources.catalog import replace_table, replace_view
 from hirelake.sources.raw import read_raw_tables
 
 # Today's UTC date in Spark SQL, independent of the session time zone.
@@ -60,84 +61,72 @@ GROUP BY active_month
 ORDER BY active_month
 """
 
-# Cumulative hires by source over a mart table: hires are decided rows with a
-# pass, counted per source and decision month, with a running total per source.
+# Hires per source and month over a mart table; the running total reads this view.
+MONTHLY_HIRES_BY_SOURCE_SQL = """
+SELECT candidate_source AS source, trunc(decision_date, 'MM') AS hire_month, count(*) AS hires_this_month
+FROM {mart} WHERE passed_interview_count > 0 AND decision_date IS NOT NULL GROUP BY ALL
+"""
 CUMULATIVE_HIRES_BY_SOURCE_SQL = """
-SELECT source, hire_month,
-       date_format(hire_month, 'yyyy-MM') AS month_label,
-       hires_this_month,
-       CAST(sum(hires_this_month) OVER (
-         PARTITION BY source ORDER BY hire_month
-         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_hires
-FROM (
-  SELECT candidate_source AS source,
-         trunc(decision_date, 'MM') AS hire_month,
-         count(*) AS hires_this_month
-  FROM {mart}
-  WHERE decision_date IS NOT NULL AND passed_interview_count > 0
-  GROUP BY candidate_source, trunc(decision_date, 'MM')
-) monthly
-ORDER BY source ASC NULLS FIRST, hire_month
+SELECT source, hire_month, date_format(hire_month, 'yyyy-MM') AS month_label, hires_this_month,
+       sum(hires_this_month) OVER (PARTITION BY source ORDER BY hire_month) AS cumulative_hires
+FROM {monthly_hires} ORDER BY source NULLS FIRST, hire_month
 """
 
-METRIC_VIEWS = {
-    "monthly_active_applications": MONTHLY_ACTIVE_APPLICATIONS_SQL,
-    "cumulative_hires_by_source": CUMULATIVE_HIRES_BY_SOURCE_SQL,
-}
+METRIC_VIEWS = ["monthly_active_applications", "cumulative_hires_by_source"]
 STAGED_TABLES = ["stg_candidates", "stg_applications", "stg_interviews", "dq_alerts"]
 STAR_TABLES = ["dim_candidates", "dim_roles", "fact_applications", "fact_interviews"]
 DERIVED_TABLES = STAGED_TABLES + STAR_TABLES + ["dm_hiring_process"]
 
 
-def replace_table(df: DataFrame, database: str, name: str) -> DataFrame:
-    """Replace ``database.name`` in full with ``df`` and return the stored table."""
-    full = f"{database}.{name}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
-    return df.sparkSession.table(full)
-
-
-def _counts(spark: SparkSession, database: str, names: list[str], label: str) -> DataFrame:
+def row_counts(spark: SparkSession, database: str, names: list[str], label: str) -> DataFrame:
     rows = [(n, spark.table(f"{database}.{n}").count()) for n in names]
     return spark.createDataFrame(rows, f"{label} string, rows bigint")
 
 
-def build_staging(raw: dict[str, DataFrame], database: str) -> DataFrame:
-    """Write the three staged tables and the alert log; one row count per table."""
-    spark = raw[RAW_CANDIDATES].sparkSession
-    replace_table(stage_candidates(raw[RAW_CANDIDATES]), database, "stg_candidates")
-    replace_table(stage_applications(raw[RAW_APPLICATIONS]), database, "stg_applications")
-    replace_table(stage_interviews(raw[RAW_INTERVIEWS]), database, "stg_interviews")
-    replace_table(dq_alerts(raw[RAW_INTERVIEWS], raw[RAW_APPLICATIONS]), database, "dq_alerts")
-    return _counts(spark, database, STAGED_TABLES, "table_name")
+def build_staging(raw: dict[str, DataFrame], database: str) -> None:
+    """Write the three staged tables and the alert log."""
+    replace_table(stage_candidates(raw[RAW_CANDIDATES]), f"{database}.stg_candidates")
+    replace_table(stage_applications(raw[RAW_APPLICATIONS]), f"{database}.stg_applications")
+    replace_table(stage_interviews(raw[RAW_INTERVIEWS]), f"{database}.stg_interviews")
+    build_alert_log(raw, database)
 
 
-def build_star_schema(spark: SparkSession, database: str) -> DataFrame:
+def build_alert_log(raw: dict[str, DataFrame], database: str) -> DataFrame:
+    """Write the alert log and return it."""
+    return replace_table(dq_alerts(raw[RAW_INTERVIEWS], raw[RAW_APPLICATIONS]), f"{database}.dq_alerts")
+
+
+def build_quarantine(raw: dict[str, DataFrame], database: str) -> DataFrame:
+    """Write the raw rows that staging drops to a table of their own and return it."""
+    return replace_table(staging_rejects(raw), f"{database}.staging_rejects")
+
+
+def build_star_schema(spark: SparkSession, database: str) -> None:
     """Write the two dimensions and two facts from the staged tables in ``database``."""
-    stg_c = spark.table(f"{database}.stg_candidates")
-    stg_a = spark.table(f"{database}.stg_applications")
-    stg_i = spark.table(f"{database}.stg_interviews")
-    replace_table(dim_candidates(stg_c), database, "dim_candidates")
-    replace_table(dim_roles(spark), database, "dim_roles")
-    replace_table(fact_applications(stg_a), database, "fact_applications")
-    replace_table(fact_interviews(stg_i, stg_a), database, "fact_interviews")
-    return _counts(spark, database, STAR_TABLES, "table_name")
+    candidates, applications, interviews = _staged(spark, database)
+    replace_table(dim_candidates(candidates), f"{database}.dim_candidates")
+    replace_table(dim_roles(spark), f"{database}.dim_roles")
+    replace_table(fact_applications(applications), f"{database}.fact_applications")
+    replace_table(fact_interviews(interviews, applications), f"{database}.fact_interviews")
 
 
 def build_mart(spark: SparkSession, database: str) -> DataFrame:
-    """Write dm_hiring_process from the staged tables in ``database``."""
-    mart = dm_hiring_process_from_staged(spark.table(f"{database}.stg_candidates"),
-                                         spark.table(f"{database}.stg_applications"),
-                                         spark.table(f"{database}.stg_interviews"))
-    return replace_table(mart, database, "dm_hiring_process")
+    """Write dm_hiring_process from the staged tables in ``database`` and return it."""
+    return replace_table(dm_hiring_process_from_staged(*_staged(spark, database)),
+                         f"{database}.dm_hiring_process")
+
 
+def _staged(spark: SparkSession, database: str) -> list[DataFrame]:
+    return [spark.table(f"{database}.stg_{name}") for name in ("candidates", "applications", "interviews")]
 
-def publish_metric_views(spark: SparkSession, database: str,
-                         mart_table: str | None = None) -> DataFrame:
-    """Create or replace the two metric views over the mart; rows read right after."""
-    source = mart_table or f"{database}.dm_hiring_process"
-    for name, sql in METRIC_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql.format(mart=source)}")
-    return _counts(spark, database, list(METRIC_VIEWS), "view_name")
+
+def publish_metric_views(spark: SparkSession, database: str) -> None:
+    """Create or replace the two metric views over the mart in ``database``."""
+    names = {"mart": f"{database}.dm_hiring_process", "monthly_hires": f"{database}.monthly_hires_by_source"}
+    for name, sql in (("monthly_hires_by_source", MONTHLY_HIRES_BY_SOURCE_SQL),
+                      ("monthly_active_applications", MONTHLY_ACTIVE_APPLICATIONS_SQL),
+                      ("cumulative_hires_by_source", CUMULATIVE_HIRES_BY_SOURCE_SQL)):
+        replace_view(spark, f"{database}.{name}", sql.format(**names))
 
 
 def refresh_warehouse(raw: dict[str, DataFrame], database: str) -> DataFrame:
@@ -147,22 +136,20 @@ def refresh_warehouse(raw: dict[str, DataFrame], database: str) -> DataFrame:
     build_star_schema(spark, database)
     build_mart(spark, database)
     publish_metric_views(spark, database)
-    rows = [(n, "table", spark.table(f"{database}.{n}").count()) for n in DERIVED_TABLES]
-    rows += [(n, "view", spark.table(f"{database}.{n}").count()) for n in METRIC_VIEWS]
-    return spark.createDataFrame(rows, "relation string, kind string, rows bigint")
+    return row_counts(spark, database, DERIVED_TABLES + METRIC_VIEWS, "relation").select(
+        "relation", F.when(F.col("relation").isin(METRIC_VIEWS), "view").otherwise("table").alias("kind"), "rows")
 
 
-def export_hiring_mart(mart: DataFrame, folder: str, files_per_month: int = 4) -> DataFrame:
+def export_hiring_mart(mart: DataFrame, folder: str) -> DataFrame:
     """Write the mart as Parquet partitioned by applied month; rows per partition.
 
-    Rows are spread over ``files_per_month`` writers per month by a hash of the
-    application id, so a busy month is written in parallel and a small one does
-    not leave a file in every task.  The folder's earlier content is replaced.
+    Months are written in parallel, and a large one is split by size.  The folder's
+    earlier content is replaced whatever the session's overwrite mode.
     """
     spark = mart.sparkSession
     out = mart.withColumn("applied_month", month_start("applied_date"))
-    (out.repartition("applied_month", F.pmod(F.xxhash64("app_id"), F.lit(files_per_month)))
-     .write.mode("overwrite").partitionBy("applied_month").parquet(folder))
+    (out.hint("rebalance", "applied_month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("applied_month").parquet(folder))
     schema = StructType(list(mart.schema.fields) + [StructField("applied_month", DateType())])
     back = spark.read.schema(schema).parquet(folder)
     return back.groupBy("applied_month").agg(F.count(F.lit(1)).alias("rows"))
@@ -175,13 +162,28 @@ def read_hiring_mart_export(spark: SparkSession, folder: str, mart_schema: Struc
 
 
 def build_staging_job(spark: SparkSession, folder: str) -> DataFrame:
-    return build_staging(read_raw_tables(spark, folder), fresh_database(spark, "staging"))
+    database = fresh_database(spark, "staging")
+    build_staging(read_raw_tables(spark, folder), database)
+    return row_counts(spark, database, STAGED_TABLES, "table_name")
 
 
 def build_star_schema_job(spark: SparkSession, folder: str) -> DataFrame:
     database = fresh_database(spark, "star")
     build_staging(read_raw_tables(spark, folder), database)
-    return build_star_schema(spark, database)
+    build_star_schema(spark, database)
+    return row_counts(spark, database, STAR_TABLES, "table_name")
+
+
+def build_mart_job(spark: SparkSession, folder: str) -> DataFrame:
+    return replace_table(mart_from_folder(spark, folder), f"{fresh_database(spark, 'mart')}.dm_hiring_process")
+
+
+def build_alert_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    return build_alert_log(read_raw_tables(spark, folder), fresh_database(spark, "alerts"))
+
+
+def build_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    return build_quarantine(read_raw_tables(spark, folder), fresh_database(spark, "quarantine"))
 
 
 def refresh_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,8 +192,9 @@ def refresh_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_metric_views_job(spark: SparkSession, folder: str) -> DataFrame:
     database = fresh_database(spark, "metrics")
-    replace_table(mart_from_folder(spark, folder), database, "dm_hiring_process")
-    return publish_metric_views(spark, database)
+    replace_table(mart_from_folder(spark, folder), f"{database}.dm_hiring_process")
+    publish_metric_views(spark, database)
+    return row_counts(spark, database, METRIC_VIEWS, "view_name")
 
 
 def export_hiring_mart_job(spark: SparkSession, folder: str) -> DataFrame:

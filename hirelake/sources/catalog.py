@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hirelake.runtime import fresh_location
 from hirelake.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
@@ -56,10 +57,37 @@ def append_rows(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> Non
     append_query(spark.createDataFrame(text_rows, as_text), name)
 
 
+def point_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Make table ``name`` read the Parquet files in ``folder``, and return it.
+
+    An existing table of the same columns only changes its location, so readers never
+    find it missing.  Its earlier files stay where they are.
+    """
+    schema = spark.read.parquet(folder).schema
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
+    return spark.table(name)
+
+
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace table ``name`` in full with ``df`` and return the stored table.
+
+    The rows go to a fresh folder first, so a run that is stopped changes nothing and
+    whatever it left behind is never in the way of the next one.
+    """
+    folder = fresh_location(df.sparkSession, name.replace(".", "-"))
+    df.write.parquet(folder)
+    return point_table(df.sparkSession, name, folder)
+
+
 def reset_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
     """Replace table ``name`` with an empty one of ``schema``."""
-    spark.createDataFrame([], schema).write.mode("overwrite").format("parquet").saveAsTable(name)
-    return spark.table(name)
+    return replace_table(spark.createDataFrame([], schema), name)
 
 
 def replace_view(spark: SparkSession, name: str, sql: str) -> None:

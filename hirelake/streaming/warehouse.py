@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirelake.plans.incremental import IncrementalWarehouse
 from hirelake.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -48,15 +47,13 @@ class StreamingWarehouse:
         finally:
             batch.unpersist()
         old = {t: log.read(run - 1) for t, log in self.raw_logs.items()}
-        marks = [new[t].agg(F.max(F.unix_micros("loaded_at"))).first()[0] for t in RAW_TABLES]
-        mark = max([m for m in marks if m is not None], default=0)
-        self.warehouse.apply(run, mark, new, old, commit=False)
+        self.warehouse.apply(run, {}, new, old, commit=False)
         if self.outputs:
             mart = self.warehouse.table_at("dm_hiring_process", run)
             for name, output in self.outputs.items():
                 result = output(mart)
                 VersionedTable(self.spark, f"{self.root}/{name}", result.schema).write(result, run)
-        self.warehouse.commit(run, mark)
+        self.warehouse.commit(run, {})
 
     def table(self, name: str) -> DataFrame:
         """A kept table or output as of the last completed batch."""

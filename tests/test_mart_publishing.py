@@ -18,10 +18,10 @@ from hirelake.plans.warehouse import (
     export_hiring_mart,
     publish_metric_views,
     read_hiring_mart_export,
-    replace_table,
 )
 from hirelake.runtime import fresh_database, fresh_location
 from hirelake.schemas import RAW_APPLICATIONS, RAW_CANDIDATES, RAW_INTERVIEWS
+from hirelake.sources.catalog import replace_table
 from hirelake.sources.raw import read_raw_tables
 
 
@@ -69,13 +69,25 @@ def test_export_reads_back_as_the_mart(spark, odd):
     assert per_month == expected
 
 
+def test_smaller_export_replaces_the_larger_one(spark, odd):
+    mart = mart_from_folder(spark, odd)
+    folder = fresh_location(spark, "export-test")
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        export_hiring_mart(mart, folder)
+        recent = mart.where("applied_date >= '2024-01-01'")
+        export_hiring_mart(recent, folder)
+        assert _bag(read_hiring_mart_export(spark, folder, mart.schema)) == _bag(recent)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
 def test_views_equal_the_metric_jobs(spark, smallest):
     database = fresh_database(spark, "views_test")
-    mart = replace_table(mart_from_folder(spark, smallest), database, "dm_hiring_process")
-    counts = {r.view_name: r.rows for r in publish_metric_views(spark, database).collect()}
+    mart = replace_table(mart_from_folder(spark, smallest), f"{database}.dm_hiring_process")
+    publish_metric_views(spark, database)
     active = spark.table(f"{database}.monthly_active_applications")
     hires = spark.table(f"{database}.cumulative_hires_by_source")
     assert _bag(active) == _bag(metrics.monthly_active_applications(mart))
     assert _bag(hires) == _bag(metrics.cumulative_hires_by_source(mart))
-    assert counts == {"monthly_active_applications": active.count(),
-                      "cumulative_hires_by_source": hires.count()}

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from hirelake.operators import (
+    repeat_rows,
     explode_active_months,
     latest_per_key,
     lowest_per_key,
@@ -100,3 +101,9 @@ def test_running_total_matches_prefix_sums(spark):
         acc[k] += v
         expected[(k, m)] = acc[k]
     assert got == expected
+
+
+def test_repeat_rows_beyond_one_portion(spark):
+    rows = spark.createDataFrame([("a", 25), ("b", 0), ("c", None), ("d", 10), ("e", -1)], "k string, n bigint")
+    got = {r.k: r["count"] for r in repeat_rows(rows, "n", at_once=10).groupBy("k").count().collect()}
+    assert got == {"a": 25, "d": 10}

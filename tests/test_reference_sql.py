@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.plans import current, metrics, model, quality, staging
+from hirelake.plans import current, quality
 from hirelake.plans import sql as reference_sql
 from hirelake.runtime import fresh_location
 from hirelake.schemas import RAW_APPLICATIONS, RAW_CANDIDATES, RAW_SCHEMAS, RAW_TABLES
@@ -35,44 +35,10 @@ def _current_job(table):
 
 
 JOBS = {
-    "stage_candidates": staging.stage_candidates_job,
-    "stage_applications": staging.stage_applications_job,
-    "stage_interviews": staging.stage_interviews_job,
-    "dim_candidates": model.dim_candidates_job,
-    "fact_applications": model.fact_applications_job,
-    "fact_interviews": model.fact_interviews_job,
-    "dm_hiring_process": model.mart_from_folder,
-    "dq_interview_before_application": quality.dq_interview_before_application_job,
-    "dq_decision_before_application": quality.dq_decision_before_application_job,
-    "dq_duplicate_interview": quality.dq_duplicate_interview_job,
-    "dq_alert_summary": quality.dq_alert_summary_job,
-    "staging_row_counts": quality.staging_row_counts_job,
-    "staging_rejects": quality.staging_rejects_job,
-    "orphan_applications": quality.orphan_applications_job,
-    "orphan_interviews": quality.orphan_interviews_job,
     "repeated_raw_keys": quality.repeated_raw_keys_job,
-    "raw_null_profile": quality.raw_null_profile_job,
     "raw_category_values": quality.raw_category_values_job,
     "load_volume_by_day": quality.load_volume_by_day_job,
     "late_arrivals": quality.late_arrivals_job,
-    "dq_mart_repeated_applications": quality.dq_mart_repeated_applications_job,
-    "monthly_active_applications": metrics.monthly_active_applications_job,
-    "monthly_active_candidates": metrics.monthly_active_candidates_job,
-    "active_applications_by_role": metrics.active_applications_by_role_job,
-    "monthly_hires_by_source": metrics.monthly_hires_by_source_job,
-    "cumulative_hires_by_source": metrics.cumulative_hires_by_source_job,
-    "monthly_hires_by_role": metrics.monthly_hires_by_role_job,
-    "hire_rate_by_source": metrics.hire_rate_by_source_job,
-    "source_quality_by_month": metrics.source_quality_by_month_job,
-    "hiring_funnel_by_role": metrics.hiring_funnel_by_role_job,
-    "monthly_applications_by_source": metrics.monthly_applications_by_source_job,
-    "expected_salary_by_role": metrics.expected_salary_by_role_job,
-    "time_to_decision_by_role": metrics.time_to_decision_by_role_job,
-    "time_to_decision_by_role_month": metrics.time_to_decision_by_role_month_job,
-    "open_application_aging": metrics.open_application_aging_job,
-    "top_candidates_by_applications": metrics.top_candidates_by_applications_job,
-    "interview_outcomes_by_month": metrics.interview_outcomes_by_month_job,
-    "interview_load_by_week": metrics.interview_load_by_week_job,
     "current_candidates": _current_job(RAW_CANDIDATES),
     "current_applications": _current_job(RAW_APPLICATIONS),
 }

@@ -46,6 +46,33 @@ def test_refresh_twice_gives_same_tables(spark, smallest, full):
     assert raw_rows == {t: read_raw(spark, smallest, t).count() for t in RAW_TABLES}
 
 
+def test_refresh_is_not_stopped_by_leftover_files(spark, smallest, full):
+    _, counts = full
+    database = fresh_database(spark, "leftover_test")
+    home = spark.sql(f"DESCRIBE DATABASE {database}").where("info_name = 'Location'").first()[1]
+    spark.range(3).write.parquet(f"{home}/stg_candidates")
+    result = refresh_warehouse(read_raw_tables(spark, smallest), database)
+    assert sorted(tuple(r) for r in result.collect()) == counts
+
+
+def test_incremental_runs_take_rows_that_land_late(spark, smallest):
+    raw = read_raw_tables(spark, smallest)
+    last = raw[RAW_APPLICATIONS].agg(F.max("loaded_at")).first()[0]
+    warehouse = IncrementalWarehouse(spark, fresh_location(spark, "late-test"))
+    # First without half of the rows loaded at the very last moment, and without the latest
+    # loads of another table; these land before the second run.
+    shared = {t: df.withColumn("loaded_at", F.least("loaded_at", F.lit(last))) for t, df in raw.items()}
+    shared = {t: df.withColumn("loaded_at", F.when(F.pmod(F.hash(df.columns[0]), F.lit(9)) == 0, F.lit(last))
+                               .otherwise(F.col("loaded_at"))) for t, df in shared.items()}
+    first = dict(shared)
+    first[RAW_APPLICATIONS] = shared[RAW_APPLICATIONS].where((F.col("loaded_at") < F.lit(last)) | (F.col("app_id") % 2 == 0))
+    first[RAW_INTERVIEWS] = shared[RAW_INTERVIEWS].where(F.col("loaded_at") < F.lit("2023-01-01").cast("timestamp"))
+    warehouse.refresh(first)
+    got = warehouse.refresh(shared)
+    want = refresh_warehouse(shared, fresh_database(spark, "late_full_test"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
 def test_alert_ids_run_one_to_n_in_check_order(spark, full):
     database, _ = full
     alerts = spark.table(f"{database}.dq_alerts")
