@@ -53,6 +53,7 @@ class Landmarks:
             self.letter[ord(character)] = number
         self.row = np.zeros(self.size ** 3, np.int64)
         word, key, weight, scale = self._subsequences(landmarks)
+        scale = np.sqrt(scale ** 2 + self._repeated(word, key, weight, len(landmarks)))
         met, rows = np.unique(key, return_inverse=True)
         self.row[met] = np.arange(1, len(met) + 1)
         self.table = np.zeros((len(met) + 1, len(landmarks)), np.float32)
@@ -76,8 +77,14 @@ class Landmarks:
                 parts.append((owner[at], key, np.full(len(at), weight)))
         return *map(np.concatenate, zip(*parts)), np.sqrt(np.maximum(scale, 1))
 
+    def _repeated(self, owner: np.ndarray, key: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
+        """What subsequences that a word holds more than once add to its kernel with itself."""
+        each, place = np.unique(owner * self.size ** 3 + key, return_inverse=True)
+        together = np.bincount(place, weight) ** 2 - np.bincount(place, weight ** 2)
+        return np.bincount(each // self.size ** 3, together, count)
+
     def likeness(self, words: Sequence[str]) -> np.ndarray:
-        """A row for each word, a column for each landmark."""
+        """A row for each word, a column for each landmark: 1 for the landmark itself."""
         words = [word.strip(_EDGES) for word in words]
         made = np.zeros((len(words), self.table.shape[1]), np.float32)
         owner, key, weight, scale = self._subsequences(words)
@@ -87,6 +94,8 @@ class Landmarks:
         shared = np.flatnonzero((rows > 0) & (highest[owner] > LEAST_LIKENESS))
         shared = shared[np.argsort(owner[shared], kind="stable")]
         if len(shared):
+            near = np.isin(owner, owner[shared])
+            scale = np.sqrt(scale ** 2 + self._repeated(owner[near], key[near], weight[near], len(words)))
             at, first = np.unique(owner[shared], return_index=True)
             each = self.table[rows[shared]] * (weight[shared] / scale[owner[shared]])[:, None].astype(np.float32)
             made[at] = np.add.reduceat(each, first)
@@ -201,13 +210,19 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, *, text: str = "text"
     marks = np.array([row["_toxic"] == 1 for row in examples])
     # Nyström: the inverse root of the landmarks' own kernel makes the features' inner
     # products approximate the kernel; folded into the weights, it costs nothing later.
-    own = Landmarks(landmarks).likeness(landmarks).astype(np.float64)
+    kernel = Landmarks(landmarks)
+    own = kernel.likeness(landmarks).astype(np.float64)
     values, axes = np.linalg.eigh((own + own.T) / 2)
     root = axes / np.sqrt(np.maximum(values, 1e-2)) @ axes.T
+    # Landmarks with a character put in stand beside the toxic examples, and weigh as much.
+    disguised = kernel.likeness([f"{word[:len(word) // 2]}.{word[len(word) // 2:]}" for word in landmarks])
+    disguised = np.resize(disguised, (max(marks.sum(), len(landmarks)), len(landmarks)))
+    features = np.vstack([features, disguised])
+    marks = np.append(marks, np.ones(len(disguised), bool))
     machine = _machine(features @ root, marks)
     weights = np.append(root @ machine[:-1], machine[-1])
     # The sample evens out rare labels; scores should reflect how common they are.
-    common = np.where(marks, counts[1] / max(1, marks.sum()), counts[0] / max(1, (~marks).sum()))
+    common = np.where(marks, 2 * counts[1] / marks.sum(), counts[0] / max(1, (~marks).sum()))
     curve = _calibration(features @ weights[:-1] + weights[-1], marks, common / common.sum())
     return ToxicityModel(landmarks, weights, *curve)
 
