@@ -5,7 +5,8 @@ propose further spans, which may overlap: "jo at example dot org", numbers with
 separators.  Boosted trees score these by their format and by the words before them, and
 a threshold for each kind selects among them.  The trees are trained on the corpus
 itself: on its own personal data, rewritten to looser forms, against spoiled copies of it
-and whatever else the loose patterns meet.  They run as column expressions.
+and what the loose patterns meet that cannot be personal data.  Their other matches may
+be real and count as neither.  The trees run as column expressions.
 """
 
 from __future__ import annotations
@@ -47,6 +48,10 @@ _CUE = {"email": r"mail|contact|write|reach", "ip": r"\bip\b|host|server|address
         "phone": r"phone|\btel|call|mobile|fax|contact"}
 _FOIL = r"[$€£#=]|\b(?:no|nr|id|page|version|order|item|isbn|price|total|date)\b"
 _DOMAINS = r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|it|nl|eu)$"
+# A year with two numbers that can be its month and day, before or after them.
+_PART = "(?:0?[1-9]|[12][0-9]|3[01])"
+_DATE = (rf"^(?:(?:19|20)[0-9]{{2}}([./-]){_PART}\1{_PART}|{_PART}([./-]){_PART}\2(?:19|20)[0-9]{{2}})(?![0-9])")
+_ISBN = r"^97[89](?:[ -][0-9]+){3}[ -][0-9]$"
 _SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
@@ -69,6 +74,15 @@ def _possible(kind: str, value: Column) -> Column:
     return F.length(_digits(value)).between(fewest, most)
 
 
+def _refuted(rank: Column, value: Column, before: Column) -> Column:
+    """Whether what a loose pattern matched cannot be of its kind, by its own form or name."""
+    parts = F.filter(F.split(value, "[^0-9]+"), lambda part: part != "")
+    return (F.when(rank == KINDS.index("email"), value.rlike(r"[^A-Za-z0-9-][0-9][A-Za-z0-9-]*$"))
+            .when(rank == KINDS.index("ip"), F.exists(parts, lambda part: part.cast("long") > 255))
+            .when(rank == KINDS.index("card"), ~F.call_function("luhn_check", _digits(value)))
+            .otherwise(value.rlike(_DATE) | value.rlike(_ISBN) | before.rlike(r"\bv(?:ersion)?[ .:]*$")))
+
+
 def _located(text: Column, kind: str, needed: str, pattern: str, valid) -> Column:
     """Matches of a pattern with their places in code points, in order."""
     pairs = F.zip_with(
@@ -200,7 +214,7 @@ def fit_span_model(docs: DataFrame, *, text: str = "text", training_documents: i
     examples = known.select("rank", "before", F.inline(F.array_compact(rewritten))).unionByName(
         rows.select("text", F.explode("loose").alias("span")).select(
             "span.rank", "span.value", _before(F.col("text"), F.col("span.start")).alias("before"),
-            F.lit(0).alias("label")))
+            F.lit(0).alias("label")).where(_refuted(F.col("rank"), F.col("value"), F.col("before"))))
     features = _features(F.col("rank"), F.col("value"), F.col("before"))
     names = [f"f{i}" for i in range(len(features))]
     half = F.pmod(F.xxhash64("value", "before"), F.lit(2))

@@ -53,6 +53,16 @@ def test_trained_trees_add_rewritten_spans_and_leave_other_numbers(make_docs):
     assert redacted == ["see [IP] now", *texts[1:]]
 
 
+def test_loose_forms_are_redacted_where_they_are_the_usual_ones(make_docs):
+    # All made up for the test.
+    strict = [f"mail jo{i}@host{i % 7}.example.org or +1 (415) 555-{1000 + i} or 10.{i % 99}.7.{i % 250} now" for i in range(100)]
+    loose = [f"so jo at example{i} dot org or (415) 555-{2000 + i} or 10[.]{i % 99}[.]2[.]{i % 250} now" for i in range(1000)]
+    others = [f"built on 2019/{1 + i % 12}/11 12.30, not 10[.]{i}[.]2[.]999" for i in range(300)]
+    texts = [loose[0], others[0]]
+    redacted = redact_personal_data(make_docs(texts), fit_span_model(make_docs(strict + loose + others)))
+    assert [r.text for r in redacted.orderBy("doc_id").collect()] == ["so [EMAIL] or [PHONE] or [IP] now", others[0]]
+
+
 def test_redaction_and_empty_tables(make_docs):
     docs = make_docs(["a@b.cd, +1 (980) 555-6268!", None, "", "clean"])
     redacted = redact_personal_data(docs)
