@@ -3,8 +3,8 @@
 Strict patterns find the usual forms; what they find is always kept.  Looser patterns
 propose further spans, which may overlap: "jo at example dot org", numbers with unusual
 separators.  Boosted trees score these by their format and by the words before them, and
-a threshold for each kind selects among them.  The trees are trained on the corpus
-itself: on its own personal data, rewritten to looser forms, against spoiled copies of it
+a threshold for each kind selects among them.  Each kind has its own trees, so a rare one
+is learned as well as a frequent one.  They are trained on the whole corpus itself: on its own personal data, rewritten to looser forms, against spoiled copies of it
 and what the loose patterns meet that cannot be personal data.  Their other matches may
 be real and count as neither.  The trees run as column expressions.
 """
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.text import others, quoted
 
 KINDS = ("email", "ip", "card", "phone")
-# Documents that the trees learn from, at most (about): a bound on the training work.
-TRAINING_DOCUMENTS = 20_000
+# For each kind.
 TREES = 30
 RATE = 0.3
 # Of the loose spans selected in training, so many must be personal data.
@@ -133,21 +132,24 @@ def _features(rank: Column, value: Column, before: Column) -> list[Column]:
 
 @dataclass
 class SpanModel:
-    """Boosted trees over the features of a span, and the least score for each kind.
+    """Boosted trees over the features of a span and the least score, both for each kind.
 
     A tree is a feature and a limit, then for values above and up to the limit another
     feature and limit with the scores above and up to it.
     """
 
-    trees: list[tuple] = field(default_factory=list)
+    trees: list[list[tuple]] = field(default_factory=lambda: [[] for _ in KINDS])
     least: list[float] = field(default_factory=lambda: [float("inf")] * len(KINDS))
 
     def score(self, features) -> Column:
-        total = F.lit(0.0)
-        for at, limit, above, upto in self.trees:
-            inner = [F.when(features(f) > m, high).otherwise(low) for f, m, high, low in (above, upto)]
-            total = total + F.when(features(at) > limit, inner[0]).otherwise(inner[1])
-        return total
+        score = F.lit(0.0)
+        for rank, trees in enumerate(self.trees):
+            total = F.lit(0.0)
+            for at, limit, above, upto in trees:
+                inner = [F.when(features(f) > m, high).otherwise(low) for f, m, high, low in (above, upto)]
+                total = total + F.when(features(at) > limit, inner[0]).otherwise(inner[1])
+            score = F.when(features(0) == rank, total).otherwise(score)
+        return score
 
 
 def _split(table: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> tuple:
@@ -180,60 +182,68 @@ def _boost(table: np.ndarray, right: np.ndarray, wrong: np.ndarray) -> tuple[lis
     return trees, scores
 
 
-def fit_span_model(docs: DataFrame, *, text: str = "text", training_documents: int = TRAINING_DOCUMENTS) -> SpanModel:
-    """Train on a sample of documents, taken by a hash of their text.
+def fit_span_model(docs: DataFrame, *, text: str = "text") -> SpanModel:
+    """Train on the personal data of all documents.
 
-    Only counts of equal features leave the executors.  A corpus without personal data
-    gives a model that selects nothing beyond the strict patterns.
+    Only counts of equal features leave the executors, and these few rows are what the
+    trees learn from, however large the corpus is.  A corpus without personal data gives a
+    model that selects nothing beyond the strict patterns.
     """
-    share = min(1.0, training_documents / max(1, docs.count()))
     rows = (docs.select(F.col(quoted(text)).alias("text"))
-            .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
             .withColumn("strict", _strict(F.col("text")))
             .withColumn("loose", _proposed(F.col("text"), F.col("strict"))))
-    known = rows.select("text", F.explode("strict").alias("span")).select(
-        "span.rank", "span.value", _before(F.col("text"), F.col("span.start")).alias("before"))
+    doc = F.xxhash64("text").alias("doc")
+    known = rows.select("text", doc, F.explode("strict").alias("span")).select(
+        "doc", "span.rank", "span.value", _before(F.col("text"), F.col("span.start")).alias("before"))
     value, digits = F.col("value"), _digits(F.col("value"))
     spelled = F.replace(F.replace(value, F.lit("@"), F.lit(" [at] ")), F.lit("."), F.lit(" [dot] "))
     plain = F.regexp_replace(spelled, "[0-9]", "")
+    # With another last digit the check sum is wrong.
+    miscounted = F.concat(F.regexp_replace(digits, ".$", ""),
+                          F.translate(F.right(digits, F.lit(1)), "0123456789", "1234567890"))
     # For each kind: looser spellings of the same, and spoiled copies.
     rewritten = F.array(*[
         F.when(F.col("rank") == KINDS.index(kind), F.struct(made.alias("value"), F.lit(label).alias("label")))
         for kind, label, made in (
             ("email", 1, F.replace(value, F.lit("@"), F.lit(" at "))), ("email", 1, spelled), ("email", 1, plain),
+            ("email", 1, F.regexp_replace(spelled, r"[0-9](?=.*\[at)", "")),
+            ("email", 1, F.regexp_replace(spelled, r"[0-9](?!.*\[at)", "")),
             ("email", 0, F.regexp_replace(value, "@.*", " at hand.then")),
             ("email", 0, F.regexp_replace(plain, r" \[at.*", " at noon.it")),
             ("ip", 1, F.replace(value, F.lit("."), F.lit("[.]"))),
             ("ip", 0, F.concat(F.replace(value, F.lit("."), F.lit("[.]")), F.lit("999"))),
             ("card", 1, F.regexp_replace(digits, "(.{4})(?=.)", "$1.")),
             ("card", 0, F.regexp_replace(F.concat(F.lit("1"), digits), "(.{4})(?=.)", "$1.")),
+            ("card", 0, F.regexp_replace(miscounted, "(.{4})(?=.)", "$1.")),
             ("phone", 1, F.regexp_replace(value, r"^\+", "")),
             ("phone", 1, F.regexp_replace(value, r"^\+[0-9]+[^0-9(]*", "")),
             ("phone", 0, F.regexp_replace(digits, "^.*(..)(..)$", "2019/$1/$2")),
             ("phone", 0, F.regexp_replace(digits, "^(.)(..)(..).*$", "$1.$2.$3 10.20")))])
-    examples = known.select("rank", "before", F.inline(F.array_compact(rewritten))).unionByName(
-        rows.select("text", F.explode("loose").alias("span")).select(
-            "span.rank", "span.value", _before(F.col("text"), F.col("span.start")).alias("before"),
+    examples = known.select("doc", "rank", "before", F.inline(F.array_compact(rewritten))).unionByName(
+        rows.select("text", doc, F.explode("loose").alias("span")).select(
+            "doc", "span.rank", "span.value", _before(F.col("text"), F.col("span.start")).alias("before"),
             F.lit(0).alias("label")).where(_refuted(F.col("rank"), F.col("value"), F.col("before"))))
     features = _features(F.col("rank"), F.col("value"), F.col("before"))
     names = [f"f{i}" for i in range(len(features))]
-    half = F.pmod(F.xxhash64("value", "before"), F.lit(2))
+    # Equal examples from several documents go to both halves.
+    half = F.pmod(F.xxhash64("doc", "value", "before"), F.lit(2))
     counts = examples.select(*[f.alias(n) for f, n in zip(features, names)], "label", half.alias("half")).groupBy(names).agg(
         *[F.count_if((F.col("label") == label) & (F.col("half") == part)) for part in (0, 1) for label in (1, 0)]).collect()
     if not counts:
         return SpanModel()
     table = np.array([tuple(row) for row in sorted(counts)], np.int64)
     table, (right, wrong, sure, false) = table[:, :len(names)], table[:, len(names):].T
-    trees, scores = _boost(table, right, wrong)
-    # The other half of the examples sets the thresholds.
-    model = SpanModel(trees)
+    model = SpanModel()
     for rank in range(len(KINDS)):
         own = table[:, 0] == rank
-        for limit in np.unique(scores[own])[::-1]:
-            taken = own & (scores >= limit)
-            if sure[taken].sum() < PRECISION * (sure + false)[taken].sum():
+        model.trees[rank], scores = _boost(table[own], right[own], wrong[own])
+        # The other half of the examples sets the threshold.
+        for limit in np.unique(scores)[::-1]:
+            taken = scores >= limit
+            if sure[own][taken].sum() < PRECISION * (sure + false)[own][taken].sum():
                 break
-            if sure[taken].sum():
+            level = scores == limit
+            if sure[own][level].sum() > false[own][level].sum():
                 model.least[rank] = float(limit) - 1e-9
     return model
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from hirelake.llm.personal_data import SpanModel, find_personal_data, fit_span_model, redact_personal_data
 
 PATTERNS = {
@@ -63,6 +65,17 @@ def test_loose_forms_are_redacted_where_they_are_the_usual_ones(make_docs):
     assert [r.text for r in redacted.orderBy("doc_id").collect()] == ["so [EMAIL] or [PHONE] or [IP] now", others[0]]
 
 
+def test_a_kind_in_few_of_many_documents_is_learned(spark):
+    # Made-up card numbers, in 16 of 400,000 documents; the others hold email addresses.
+    cards = [next(c for c in (f"4{i:02}7467210607{i:02}{d}" for d in range(10)) if luhn(c)) for i in range(16)]
+    cards = F.element_at(F.array(*map(F.lit, cards)), (F.col("id") / 25_000 + 1).cast("int"))
+    docs = spark.range(400_000).select(F.when(F.col("id") % 25_000 == 7, F.concat(F.lit("paid by "), cards)).otherwise(
+        F.concat(F.lit("mail jo"), "id", F.lit("@example.org"))).alias("text"))
+    model = fit_span_model(docs)
+    new = spark.createDataFrame([("paid by 4111.1111.1111.1111 or 4111.1111.1111.1112",)], "text string")
+    assert redact_personal_data(new, model).first().text == "paid by [CARD] or 4111.1111.1111.1112"
+
+
 def test_redaction_and_empty_tables(make_docs):
     docs = make_docs(["a@b.cd, +1 (980) 555-6268!", None, "", "clean"])
     redacted = redact_personal_data(docs)
