@@ -8,7 +8,7 @@ in a band around that place tells which of its words are there, and where.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,28 @@ COVERAGE = 0.8
 # In notices of fewer words each one may tell licenses apart, so all must be there.
 SHORT_WORDS = 12
 
-# Usual notices and statements, by SPDX identifier.
+_MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met")
+_BSD_CLAUSES = (": Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+                "list of conditions and the following disclaimer in the documentation and/or other materials provided "
+                "with the distribution.")
+_ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted")
+_GNU = [("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+        ("LGPL-2.0", "Library General", "2"), ("LGPL-2.0", "Lesser General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+        ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+_CREATIVE_COMMONS = [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+
+# Usual notices and statements, by SPDX identifier.  LicenseRef-BSD is the sentence that the
+# BSD licenses share, where no clauses follow that tell which one it is.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the "
@@ -38,22 +59,44 @@ NOTICES = [
             "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
             "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
             "and/or sell copies of the Software"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
-                     "permitted provided that the following conditions are met"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
-                "any later version"),
+    ("MIT", _MIT + ", subject to the following conditions"),
+    ("MIT-0", _MIT),
+    ("LicenseRef-BSD", _BSD),
+    ("BSD-2-Clause", _BSD + _BSD_CLAUSES),
+    ("BSD-3-Clause", _BSD + _BSD_CLAUSES + " Neither the name of the copyright holder nor the names of its contributors "
+                     "may be used to endorse or promote products derived from this software without specific prior "
+                     "written permission"),
+    *[(license, text.format(name=name, version=version)) for license, name, version in _GNU for text in (
+        "licensed under the GNU {name} Public License, version {version}",
+        "licensed under the GNU {name} Public License v{version}",
+        "you can redistribute it and/or modify it under the terms of the GNU {name} Public License version {version} as "
+        "published by the Free Software Foundation",
+        "you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the "
+        "Free Software Foundation, either version {version} of the License, or (at your option) any later version")],
+    *[(f"EPL-{version}", f"Eclipse Public License{sign}{version}")
+      for version in ("1.0", "2.0") for sign in (" ", " v", " v. ", ", Version ")],
+    ("MPL-1.1", "subject to the Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-            "is hereby granted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("ISC", _ISC + ", provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", _ISC),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+                  "modify, publish, use, compile, sell, or distribute this software, either in source code form or as a "
+                  "compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software."),
+    *[(f"CC-{short}-{version}", text) for short, name in _CREATIVE_COMMONS
+      for version, where in (("4.0", "International"), ("3.0", "Unported"))
+      for text in (f"Licensed under CC {short} {version}", f"Creative Commons {name} {version} {where}")],
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
                 "rights to this work"),
 ]
 
+# Words that tell a license from its relatives, besides version numbers.
+_GNU_NAMES = {b"lesser", b"library", b"affero"}
+_TELLING = _GNU_NAMES | {b"endorse"}
+_VERSION = re.compile(rb"v?[0-9]+")
+
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
@@ -96,11 +139,23 @@ def align(notice: list[bytes], text: list[bytes], shift: int, band: int = BAND)
     return places[::-1]
 
 
+def _telling(notice: list[bytes]) -> Counter:
+    """The words of a notice without which it may be that of a related license."""
+    found, after = Counter(), False
+    for word in notice:
+        number = _VERSION.fullmatch(word) and (after or word.startswith(b"v"))
+        if number or word in _TELLING:
+            found[word] += 1
+        after = number or word in (b"version", b"v", b"license")
+    return found
+
+
 class NoticeSearch:
     """Searches texts for notices, given as pairs of a license and its text."""
 
     def __init__(self, notices: list[tuple[str, str]], coverage: float = COVERAGE):
         self.notices = [(license, words(text)) for license, text in notices]
+        self.telling = [_telling(found) for _, found in self.notices]
         self.coverage = coverage
         self.index: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, found) in enumerate(self.notices):
@@ -123,11 +178,19 @@ class NoticeSearch:
                     last = shift
                     yield number, shift
 
+    def _distinct(self, number: int, found: list[bytes], places: list[int]) -> bool:
+        """Whether the aligned words rule out the related licenses."""
+        notice = self.notices[number][1]
+        if not self.telling[number] <= Counter(found[place] for place in places):
+            return False
+        return b"gnu" not in notice or _GNU_NAMES.isdisjoint(set(found[places[0]:places[-1]]) - set(notice))
+
     def find(self, text: str | None) -> list[dict]:
         """Each notice found: license, start and end (code points), and coverage.
 
         Coverage is the share of the notice's words, or of the words between its first and
-        last one if these are more.  Of notices that overlap, the best covered one stays.
+        last one if these are more.  Words that tell related licenses apart must be there.  Of
+        notices that overlap, the one with the most words there stays.
         """
         found, matches = words(text), []
         for number, shift in self._candidates(found):
@@ -135,12 +198,13 @@ class NoticeSearch:
             places = align(notice, found, shift)
             if places:
                 covered = len(places) / max(len(notice), places[-1] - places[0] + 1)
-                if covered >= (self.coverage if len(notice) >= SHORT_WORDS else 1):
-                    matches.append((-covered, -len(places), license, places[0], places[-1]))
+                if (covered >= (self.coverage if len(notice) >= SHORT_WORDS else 1)
+                        and self._distinct(number, found, places)):
+                    matches.append((-len(places), -covered, license, places[0], places[-1]))
         if not matches:
             return []
         spans, kept = [match.span() for match in _WORD.finditer(text)], []
-        for covered, _, license, first, last in sorted(matches):
+        for _, covered, license, first, last in sorted(matches):
             at = {"license": license, "start": spans[first][0], "end": spans[last][1], "coverage": -covered}
             if all(at["end"] <= other["start"] or other["end"] <= at["start"] for other in kept):
                 kept.append(at)
