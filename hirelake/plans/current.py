@@ -1,20 +1,23 @@
 """Current-state tables: the latest loaded version of each candidate or application.
 
-A current-state table is merged batch by batch: the stored table and the new
-batch are unioned and reduced to the latest ``loaded_at`` per id.  Each merge
-writes a new numbered version folder and never rewrites the one it reads, so a
-merge stopped part-way leaves the last complete version in place, and merging
-the same batch again changes nothing.
+A current-state table is merged batch by batch.  It is partitioned by a hash of the id, and
+a merge rewrites only the partitions whose ids the batch holds.  Merging the same batch
+again, also after a merge that was stopped, changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hirelake.operators import latest_per_key
-from hirelake.schemas import RAW_KEYS
+from hirelake.schemas import RAW_KEYS, RAW_SCHEMAS
+from hirelake.sources.partitions import in_partitions, overwrite_partitions, read_partitions, touched
 from hirelake.sources.raw import conform
-from hirelake.sources.versions import VersionedTable
+
+# Partitions of a current-state table: choose more for a table of many terabytes.
+BUCKETS = 16
 
 
 def latest_versions(rows: DataFrame, table: str) -> DataFrame:
@@ -22,9 +25,24 @@ def latest_versions(rows: DataFrame, table: str) -> DataFrame:
     return latest_per_key(rows, RAW_KEYS[table], "loaded_at")
 
 
-def merge_batch(store: VersionedTable, batch: DataFrame, table: str) -> DataFrame:
-    """Merge one batch of raw rows into a current-state table; returns the new table."""
-    current = store.read_latest()
-    merged = latest_versions(conform(batch, table) if current is None
-                             else current.unionByName(conform(batch, table)), table)
-    return store.write_next(merged)
+def _stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return read_partitions(spark, folder, StructType([*RAW_SCHEMAS[table], StructField("bucket", IntegerType())]), "bucket")
+
+
+def read_current(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The current-state table kept in ``folder``."""
+    return _stored(spark, folder, table).drop("bucket")
+
+
+def merge_batch(folder: str, batch: DataFrame, table: str, buckets: int = BUCKETS) -> DataFrame:
+    """Merge one batch of raw rows into the current-state table in ``folder`` and return it.
+
+    All merges into one table must use the same number of ``buckets``.
+    """
+    key = F.col(RAW_KEYS[table])
+    new = (conform(batch, table).where(key.isNotNull())
+           .withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")))
+    stored = _stored(batch.sparkSession, folder, table)
+    overwrite_partitions(latest_versions(
+        stored.where(in_partitions(F.col("bucket"), touched(new, "bucket"))).unionByName(new), table), folder, "bucket")
+    return read_current(batch.sparkSession, folder, table)

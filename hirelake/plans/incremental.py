@@ -2,32 +2,30 @@
 
 Each raw table has a mark: the greatest ``loaded_at`` that the last run processed.  A run
 takes the rows loaded since, and those loaded exactly at the mark that landed later, and
-updates the nine derived tables so that they equal a full rebuild over all rows
-loaded so far.  The updates touch only what the new rows can change:
-
-* staged candidates, staged applications, the candidate dimension and the
-  application fact only grow, and are kept as append logs: a run writes only
-  its new rows (plus a full copy every few runs, so reads stay short);
-* staged interviews merge the new slots by lowest id (NULL lowest);
-* the interview fact and the hiring mart are recomputed for the applications
-  the new rows reach (new applications, new interview slots, applications of
-  candidates with new rows) and merged in by ``app_id``;
-* alerts of checks 1 and 2 are append logs too, check 3 is recomputed for the slots
-  the new rows reach, and the log is renumbered 1..N in check order.
-
-Every other table is written as version ``run`` of a numbered-version folder,
-and a run record is written last.  Readers, and the next run, use the versions named
-by the last complete run record, so a run stopped part-way changes nothing
-and is simply done again by the next run.  Raw tables are only read.
+updates the nine derived tables so that they equal a full rebuild over all rows loaded so
+far.  The tables are partitioned so that a run rewrites only what its rows can change:
+
+* staged candidates and applications, the candidate dimension, the application fact and
+  the alerts of the first two checks only grow: a run writes its rows as a partition of
+  their own;
+* staged interviews, the interview fact and the repeats of interview slots are
+  partitioned by the period (a month, if not chosen otherwise) of the interview, the hiring
+  mart by that of the application: a run makes the periods anew that its rows reach,
+  directly or through their application or candidate;
+* the alert log is numbered anew, as its ids run from 1 to N in check order.
+
+A run is recorded once all its tables are written.  One that is stopped part-way is done
+again by the next, which replaces the same partitions.  Raw tables are only read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, MapType, StringType, StructField, StructType
 
 from hirelake.operators import lowest_per_key, surplus_per_key
 from hirelake.plans.metrics import cumulative_hires_by_source, monthly_active_applications
@@ -44,105 +42,104 @@ from hirelake.plans.quality import (
     duplicate_slot_alerts,
     number_alerts,
 )
-from hirelake.plans.staging import SLOT, stage_applications, stage_candidates, valid_interviews
+from hirelake.plans.staging import SLOT, stage_applications, stage_candidates, stage_interviews, valid_interviews
 from hirelake.plans.warehouse import publish_metric_views
 from hirelake.schemas import (
+    ALERT_SCHEMA,
     DECLARED_COLUMNS,
     RAW_APPLICATIONS,
     RAW_CANDIDATES,
     RAW_INTERVIEWS,
+    RAW_SCHEMAS,
     RAW_TABLES,
 )
-from hirelake.sources.catalog import point_table
-from hirelake.sources.versions import AppendLog, VersionedTable
+from hirelake.sources.partitions import in_partitions, overwrite_partitions, read_partitions, touched
 
 # A completed run: its number and, for each raw table, the greatest loaded_at that it
 # processed, in microseconds since the epoch.
-RUN_SCHEMA = StructType([StructField("run", LongType()),
-                         StructField("marks", MapType(StringType(), LongType()))])
+RUN_SCHEMA = StructType([StructField("marks", MapType(StringType(), LongType())), StructField("run", LongType())])
+RUN, PERIOD = StructField("run", LongType()), StructField("period", DateType())
 
-# Unnumbered alerts of the three checks, kept apart so each can be updated on
-# its own; the slot columns of check 3 say which slot an alert belongs to.
-CHECK_TABLES = ["_dq_interview_before_application", "_dq_decision_before_application",
-                "_dq_duplicate_interview"]
-
-# Tables no new raw row can change or remove rows of, kept as append logs.
-APPEND_TABLES = {"stg_candidates", "stg_applications", "dim_candidates", "fact_applications",
-                 CHECK_TABLES[0], CHECK_TABLES[1]}
-
-
-def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose ``cols`` equal (NULL equal to NULL) a row of ``keys``."""
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
-    cond = None
-    for c in cols:
-        e = df[c].eqNullSafe(k[f"_k_{c}"])
-        cond = e if cond is None else cond & e
-    return df.join(k, cond, "left_semi")
-
-
-def _null_safe_anti(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
-    cond = None
-    for c in cols:
-        e = df[c].eqNullSafe(k[f"_k_{c}"])
-        cond = e if cond is None else cond & e
-    return df.join(k, cond, "left_anti")
-
-
-def merge_by_app(previous: DataFrame, recomputed: DataFrame, apps: DataFrame) -> DataFrame:
-    """``previous`` with the rows of the applications in ``apps`` replaced."""
-    return (previous.join(apps, "app_id", "left_anti")
-            .unionByName(recomputed.join(apps, "app_id", "left_semi"))
-            .select(*previous.columns))
-
-
-# The layers a run can keep current; each needs the ones before it.
+# The layers a run can keep current; each needs staging, and their tables in build order.
 PARTS = ("staging", "alerts", "star", "mart")
 PART_TABLES = {
     "staging": ["stg_candidates", "stg_applications", "stg_interviews"],
-    "alerts": CHECK_TABLES + ["dq_alerts"],
+    "alerts": ["dq_alerts"],
     "star": ["dim_candidates", "dim_roles", "fact_applications", "fact_interviews"],
     "mart": ["dm_hiring_process"],
 }
 
 
+def derived_tables(spark: SparkSession) -> dict[str, tuple[StructType, StructField]]:
+    """The columns of every kept table, and the column that partitions it."""
+    raw = [spark.createDataFrame([], RAW_SCHEMAS[table]) for table in RAW_TABLES]
+    candidates, applications, interviews = stage_candidates(raw[0]), stage_applications(raw[1]), stage_interviews(raw[2])
+    check = dq_decision_before_application(raw[1])
+    return {name: (rows.schema, by) for name, rows, by in (
+        ("stg_candidates", candidates, RUN), ("stg_applications", applications, RUN), ("stg_interviews", interviews, PERIOD),
+        ("early_interviews", check, RUN), ("early_decisions", check, RUN),
+        ("repeated_slots", interviews.select(*SLOT, "interview_id"), PERIOD),
+        ("dim_candidates", dim_candidates(candidates), RUN), ("dim_roles", dim_roles(spark), RUN),
+        ("fact_applications", fact_applications(applications), RUN),
+        ("fact_interviews", fact_interviews(interviews, applications), PERIOD),
+        ("dm_hiring_process", dm_hiring_process_from_staged(candidates, applications, interviews), PERIOD),
+    )} | {"dq_alerts": (ALERT_SCHEMA, ALERT_SCHEMA["check_name"])}
+
+
 class IncrementalWarehouse:
     """Derived tables under ``root``, kept current one run at a time.
 
     ``parts`` chooses the layers kept (all by default); staging is always kept
     since every other layer reads it.  ``database``, when given, names a catalog
-    database whose tables and metric views point at the last complete run.
+    database whose views show the tables as of the last complete run.  ``period`` is what
+    dated tables are partitioned by: "month", or "quarter" or "year" for small ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None,
-                 parts: Sequence[str] = PARTS):
+                 parts: Sequence[str] = PARTS, period: str = "period"):
         self.spark = spark
+        self.period = period
         self.root = root.rstrip("/")
         self.database = database
         self.parts = set(parts) | {"staging"}
-        self.runs = VersionedTable(spark, f"{self.root}/_runs", RUN_SCHEMA)
+        self.kept = derived_tables(spark)
 
     # -- reading -----------------------------------------------------------
-    def last_run(self, before: int | None = None) -> tuple[int, dict[str, int]] | None:
-        """(run, marks) of the last completed run (below ``before``), or None."""
-        done = [v for v in self.runs.versions() if before is None or v < before]
-        if not done:
-            return None
-        row = self.runs.read(done[-1]).first()
-        return int(row["run"]), row["marks"]
+    def last_run(self) -> tuple[int, dict[str, int]] | None:
+        """(run, marks) of the last completed run, or None."""
+        row = read_partitions(self.spark, f"{self.root}/runs", RUN_SCHEMA, "run").orderBy(F.desc("run")).first()
+        return None if row is None else (row["run"], row["marks"])
 
     def tables(self) -> list[str]:
         """The derived tables this warehouse keeps, in build order."""
-        return [t for p in PARTS if p in self.parts for t in PART_TABLES[p]
-                if not t.startswith("_")]
+        return [name for part in PARTS if part in self.parts for name in PART_TABLES[part]]
 
     def table(self, name: str) -> DataFrame:
         """A derived table as of the last completed run."""
         last = self.last_run()
         if last is None:
             raise LookupError("no run has completed yet")
-        return self.table_at(name, last[0])
+        return self._as_of(name, last[0])
+
+    def _as_of(self, name: str, run: int) -> DataFrame:
+        schema, by = self.kept[name]
+        rows = self._stored(name)
+        return (rows.where(F.col("run") <= run) if by == RUN else rows).select(*schema.names)
+
+    def _stored(self, name: str) -> DataFrame:
+        """A kept table as it is now, with the column that partitions it."""
+        schema, by = self.kept[name]
+        fields = [field for field in schema if field.name != by.name]
+        return read_partitions(self.spark, f"{self.root}/{name}", StructType([*fields, by]), by.name)
+
+    # -- writing -----------------------------------------------------------
+    def _add(self, run: int, name: str, rows: DataFrame) -> None:
+        """Add the rows of one run to a table that only grows."""
+        overwrite_partitions(rows.withColumn("run", F.lit(run)), f"{self.root}/{name}", "run")
+
+    def _replace(self, name: str, rows: DataFrame, date: str) -> None:
+        """Replace the periods that ``rows`` have by their ``date``."""
+        overwrite_partitions(rows.withColumn("period", F.trunc(date, self.period)), f"{self.root}/{name}", "period")
 
     # -- one run -----------------------------------------------------------
     def refresh(self, raw: dict[str, DataFrame]) -> DataFrame:
@@ -157,7 +154,7 @@ class IncrementalWarehouse:
             else:
                 # Folded to a timestamp literal, so the filter reaches the Parquet scan.
                 at = F.timestamp_micros(F.lit(mark))
-                taken = self._taken(name, rows.schema).read(last[0])
+                taken = self._taken(name).where(F.col("run") == last[0]).drop("run")
                 new[name] = rows.where(F.col("loaded_at") > at).unionByName(
                     rows.where(F.col("loaded_at") == at).exceptAll(taken))
                 old[name] = rows.where(F.col("loaded_at") < at).unionByName(taken)
@@ -168,143 +165,106 @@ class IncrementalWarehouse:
                 at_mark[name] = rows.where(F.col("loaded_at") == F.timestamp_micros(F.lit(marks[name])))
         if found:
             for name, rows in at_mark.items():
-                self._taken(name, rows.schema).write(rows, run)
-            self.apply(run, marks, new, old)
-        self._publish(run if found else last[0])
-        return self.row_counts()
+                self._add(run, f"at_mark/{name}", rows)
+            self.apply(run, new, old)
+            self.commit(run, marks)
+        completed = run if found else last[0]
+        self._publish(completed)
+        return self._row_counts(completed)
 
-    def _taken(self, name: str, schema: StructType) -> VersionedTable:
+    def _taken(self, name: str) -> DataFrame:
         """Raw rows loaded exactly at the mark that earlier runs have processed."""
-        return VersionedTable(self.spark, f"{self.root}/_at_mark/{name}", schema)
+        return read_partitions(self.spark, f"{self.root}/at_mark/{name}", StructType([*RAW_SCHEMAS[name], RUN]), "run")
 
-    def apply(self, run: int, marks: dict[str, int], new: dict[str, DataFrame],
-              old: dict[str, DataFrame], commit: bool = True) -> None:
-        """Write every kept table as version ``run`` from the last run before it.
+    def apply(self, run: int, new: dict[str, DataFrame], old: dict[str, DataFrame]) -> None:
+        """Bring every kept table up to date with the raw rows in ``new``.
 
-        ``new`` holds the raw rows of this run, ``old`` all raw rows of earlier
-        runs (read only for the alerts, and only on the keys the new rows
-        touch).  The run record goes last, so an interrupted run leaves the
-        previous state readable, and doing a run again rewrites the same
-        versions from the same inputs.
+        ``old`` holds all raw rows of earlier runs; only the alerts read them.
         """
-        spark = self.spark
-        last = self.last_run(before=run)
-        seen = {t: old[t].unionByName(new[t]) for t in RAW_TABLES}
-
-        def prev(name: str, empty: DataFrame) -> DataFrame:
-            return empty.limit(0) if last is None else \
-                spark.read.schema(empty.schema).parquet(*self._paths(name, last[0]))
-
-        # Staging.
-        new_stg_c = stage_candidates(new[RAW_CANDIDATES])
-        new_stg_a = stage_applications(new[RAW_APPLICATIONS])
-        new_slots = valid_interviews(new[RAW_INTERVIEWS]).select(*DECLARED_COLUMNS[RAW_INTERVIEWS])
-        stg_c = self._append(run, "stg_candidates", new_stg_c)
-        stg_a = self._append(run, "stg_applications", new_stg_a)
-        stg_i = self._write(run, "stg_interviews", lowest_per_key(
-            prev("stg_interviews", new_slots).unionByName(new_slots), SLOT, "interview_id"))
-
+        candidates, applications = stage_candidates(new[RAW_CANDIDATES]), stage_applications(new[RAW_APPLICATIONS])
+        interviews = valid_interviews(new[RAW_INTERVIEWS]).select(*DECLARED_COLUMNS[RAW_INTERVIEWS])
+        periods = touched(interviews.select(F.trunc("interview_date", self.period).alias("period")), "period")
+        self._add(run, "stg_candidates", candidates)
+        self._add(run, "stg_applications", applications)
+        before = self._stored("stg_interviews").where(in_partitions(F.col("period"), periods)).drop("period")
+        self._replace("stg_interviews", lowest_per_key(
+            before.unionByName(interviews), SLOT, "interview_id"), "interview_date")
         if "alerts" in self.parts:
-            check1_new = dq_interview_before_application(
-                new[RAW_INTERVIEWS], seen[RAW_APPLICATIONS]).unionByName(
-                dq_interview_before_application(old[RAW_INTERVIEWS], new[RAW_APPLICATIONS]))
-            check1 = self._append(run, CHECK_TABLES[0], check1_new)
-            check2 = self._append(run, CHECK_TABLES[1],
-                                  dq_decision_before_application(new[RAW_APPLICATIONS]))
-            touched_slots = new_slots.select(*SLOT)
-            slot_rows = _null_safe_semi(
-                valid_interviews(seen[RAW_INTERVIEWS]).select(*SLOT, "interview_id"),
-                touched_slots, SLOT)
-            dup_recomputed = surplus_per_key(slot_rows, SLOT, "interview_id")
-            dup = self._write(run, CHECK_TABLES[2], _null_safe_anti(
-                prev(CHECK_TABLES[2], dup_recomputed), touched_slots, SLOT
-            ).unionByName(dup_recomputed))
-            alerts = (check1.withColumn("_check", F.lit(0))
-                      .unionByName(check2.withColumn("_check", F.lit(1)))
-                      .unionByName(duplicate_slot_alerts(dup).withColumn("_check", F.lit(2))))
-            self._write(run, "dq_alerts", number_alerts(alerts))
-
-        # Applications whose interview fact rows the new rows can change.
-        fact_apps = (new_stg_a.select("app_id")
-                     .unionByName(new_slots.select("app_id"))
-                     .where(F.col("app_id").isNotNull()).distinct())
-
+            self._apply_alerts(run, new, old, periods)
         if "star" in self.parts:
-            self._append(run, "dim_candidates", dim_candidates(new_stg_c))
-            self._write(run, "dim_roles", dim_roles(spark))
-            self._append(run, "fact_applications", fact_applications(new_stg_a))
-            recomputed_fi = fact_interviews(stg_i.join(fact_apps, "app_id", "left_semi"),
-                                            stg_a.join(fact_apps, "app_id", "left_semi"))
-            self._write(run, "fact_interviews", merge_by_app(
-                prev("fact_interviews", recomputed_fi), recomputed_fi, fact_apps))
-
+            self._add(run, "dim_candidates", dim_candidates(candidates))
+            self._add(0, "dim_roles", dim_roles(self.spark))
+            self._add(run, "fact_applications", fact_applications(applications))
+            self._apply_interview_fact(applications, periods)
         if "mart" in self.parts:
-            # Applications reached by any new row, also through their candidate.
-            new_cands = new_stg_c.select("candidate_id").distinct()
-            mart_apps = (fact_apps
-                         .unionByName(stg_a.join(new_cands, "candidate_id", "left_semi")
-                                      .select("app_id"))
-                         .distinct())
-            apps_part = stg_a.join(mart_apps, "app_id", "left_semi")
-            cands_part = stg_c.join(apps_part.select("candidate_id").distinct(),
-                                    "candidate_id", "left_semi")
-            recomputed_mart = dm_hiring_process_from_staged(
-                cands_part, apps_part, stg_i.join(mart_apps, "app_id", "left_semi"))
-            self._write(run, "dm_hiring_process", merge_by_app(
-                prev("dm_hiring_process", recomputed_mart), recomputed_mart, mart_apps))
-
-        if commit:
-            self.commit(run, marks)
+            self._apply_mart(candidates, applications, interviews)
+
+    def _apply_alerts(self, run: int, new: dict[str, DataFrame], old: dict[str, DataFrame], periods: list) -> None:
+        seen = {name: old[name].unionByName(new[name]) for name in (RAW_APPLICATIONS, RAW_INTERVIEWS)}
+        self._add(run, "early_interviews", dq_interview_before_application(
+            new[RAW_INTERVIEWS], seen[RAW_APPLICATIONS]).unionByName(
+            dq_interview_before_application(old[RAW_INTERVIEWS], new[RAW_APPLICATIONS])))
+        self._add(run, "early_decisions", dq_decision_before_application(new[RAW_APPLICATIONS]))
+        slots = valid_interviews(seen[RAW_INTERVIEWS]).where(in_partitions(F.trunc("interview_date", self.period), periods))
+        self._replace("repeated_slots", surplus_per_key(
+            slots.select(*SLOT, "interview_id"), SLOT, "interview_id"), "interview_date")
+        alerts = [self._stored("early_interviews").drop("run"), self._stored("early_decisions").drop("run"),
+                  duplicate_slot_alerts(self._stored("repeated_slots"))]
+        overwrite_partitions(number_alerts(reduce(DataFrame.unionByName, [
+            rows.withColumn("_check", F.lit(place)) for place, rows in enumerate(alerts)])),
+            f"{self.root}/dq_alerts", "check_name")
+
+    def _apply_interview_fact(self, applications: DataFrame, periods: list) -> None:
+        """Make the periods anew that have new interviews, or interviews of new applications."""
+        interviews = self._stored("stg_interviews")
+        reached = {*periods, *touched(interviews.join(applications, "app_id", "left_semi"), "period")}
+        self._replace("fact_interviews", fact_interviews(
+            interviews.where(in_partitions(F.col("period"), reached)), self._stored("stg_applications")), "interview_date")
+
+    def _apply_mart(self, candidates: DataFrame, applications: DataFrame, interviews: DataFrame) -> None:
+        """Make the periods anew of all applications that new rows reach, also through their candidate."""
+        staged = {name: self._stored(f"stg_{name}") for name in ("candidates", "applications", "interviews")}
+        period = F.trunc("applied_date", self.period)
+        reached = (applications.select("app_id").unionByName(interviews.select("app_id")).unionByName(
+            staged["applications"].join(candidates, "candidate_id", "left_semi").select("app_id")))
+        periods = touched(staged["applications"].join(reached, "app_id", "left_semi")
+                         .select(period.alias("period")), "period")
+        # An application may have rows in other periods too, and all of them count its passes.
+        apps = staged["applications"].where(in_partitions(period, periods)).select("app_id")
+        self._replace("dm_hiring_process", dm_hiring_process_from_staged(
+            staged["candidates"], staged["applications"].join(apps, "app_id", "left_semi"),
+            staged["interviews"].join(apps, "app_id", "left_semi")).where(in_partitions(period, periods)), "applied_date")
 
     def commit(self, run: int, marks: dict[str, int]) -> None:
-        """Record ``run`` as complete; its tables become the current state."""
-        self.runs.write(self.spark.createDataFrame([(run, marks)], RUN_SCHEMA).coalesce(1), run)
-
-    def table_at(self, name: str, run: int) -> DataFrame:
-        """A derived table as written by ``run``."""
-        return self.spark.read.parquet(*self._paths(name, run))
-
-    def _paths(self, name: str, run: int) -> list[str]:
-        """The folders holding table ``name`` as of ``run``."""
-        if name in APPEND_TABLES:
-            return AppendLog(self.spark, f"{self.root}/{name}").paths(run)
-        return [VersionedTable(self.spark, f"{self.root}/{name}", StructType([])).path(run)]
-
-    def _write(self, run: int, name: str, df: DataFrame) -> DataFrame:
-        return VersionedTable(self.spark, f"{self.root}/{name}", df.schema).write(df, run)
-
-    def _append(self, run: int, name: str, rows: DataFrame) -> DataFrame:
-        """Add this run's ``rows`` to an append log; returns the whole table as of ``run``."""
-        log = AppendLog(self.spark, f"{self.root}/{name}", rows.schema)
-        log.write(rows, run)
-        return log.read(run)
+        """Record ``run`` as complete."""
+        overwrite_partitions(self.spark.createDataFrame([(marks, run)], RUN_SCHEMA), f"{self.root}/runs", "run")
 
     def _publish(self, run: int) -> None:
+        """Show the tables as of the last completed run, and the metrics, as views of the database."""
         if not self.database:
             return
-        spark = self.spark
-        db = self.database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         for name in self.tables():
-            paths = self._paths(name, run)
-            if name in APPEND_TABLES:
-                # An append log spans several folders, so it is published as a view.
-                union = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
-                spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {union}")
-            else:
-                point_table(spark, f"{db}.{name}", paths[0])
+            schema, by = self.kept[name]
+            columns, source = ", ".join(schema.names), f"parquet.`{self.root}/{name}`"
+            if self._as_of(name, run).isEmpty():
+                # Without any file Spark cannot tell the columns.
+                columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+                source = "(SELECT 1) WHERE false"
+            elif by == RUN:
+                source += f" WHERE run <= {run}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT {columns} FROM {source}")
         if "mart" in self.parts:
-            publish_metric_views(spark, db)
+            publish_metric_views(self.spark, self.database)
 
-    def row_counts(self) -> DataFrame:
+    def _row_counts(self, run: int) -> DataFrame:
         """One row per kept table and metric view: relation, kind and rows."""
-        spark = self.spark
-        rows = [(n, "table", self.table(n).count()) for n in self.tables()]
+        rows = [(name, "table", self._as_of(name, run).count()) for name in self.tables()]
         if "mart" in self.parts:
-            mart = self.table("dm_hiring_process")
+            mart = self._as_of("dm_hiring_process", run)
             rows += [("monthly_active_applications", "view", monthly_active_applications(mart).count()),
                      ("cumulative_hires_by_source", "view", cumulative_hires_by_source(mart).count())]
-        return spark.createDataFrame(rows, "relation string, kind string, rows bigint")
+        return self.spark.createDataFrame(rows, "relation string, kind string, rows bigint")
 
 
 def incremental_refresh(raw: dict[str, DataFrame], root: str,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions import current_utc_date, days_between, month_label, month_start
-from hirelake.operators import explode_active_months, running_total
+from hirelake.operators import explode_active_months
 from hirelake.plans.model import (
     dim_roles,
     fact_applications,
@@ -85,22 +85,31 @@ def _hires(mart: DataFrame) -> DataFrame:
     return mart.where(F.col("decision_date").isNotNull() & (F.col("passed_interview_count") > 0))
 
 
+# The hires metric, defined once for the reports here and for the stored views.
+MONTHLY_HIRES_BY_SOURCE_SQL = """
+SELECT candidate_source AS source, trunc(decision_date, 'MM') AS hire_month, count(*) AS hires_this_month
+FROM {mart}
+WHERE decision_date IS NOT NULL AND passed_interview_count > 0
+GROUP BY ALL
+"""
+CUMULATIVE_HIRES_BY_SOURCE_SQL = """
+SELECT source, hire_month, date_format(hire_month, 'yyyy-MM') AS month_label, hires_this_month,
+       sum(hires_this_month) OVER (
+           PARTITION BY source ORDER BY hire_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+       ) AS cumulative_hires
+FROM {monthly_hires}
+ORDER BY source NULLS FIRST, hire_month
+"""
+
+
 def monthly_hires_by_source(mart: DataFrame) -> DataFrame:
     """Hire rows per source and decision month; absent pairs have no row."""
-    return (_hires(mart)
-            .groupBy(F.col("candidate_source").alias("source"),
-                     month_start("decision_date").alias("hire_month"))
-            .agg(F.count(F.lit(1)).alias("hires_this_month")))
+    return mart.sparkSession.sql(MONTHLY_HIRES_BY_SOURCE_SQL, mart=mart)
 
 
 def cumulative_hires_by_source(mart: DataFrame) -> DataFrame:
     """Monthly hires per source with a month label and the source's running total."""
-    monthly = monthly_hires_by_source(mart)
-    return (running_total(monthly, ["source"], ["hire_month"], "hires_this_month",
-                          "cumulative_hires")
-            .select("source", "hire_month", month_label("hire_month").alias("month_label"),
-                    "hires_this_month", "cumulative_hires")
-            .orderBy(F.col("source").asc_nulls_first(), "hire_month"))
+    return mart.sparkSession.sql(CUMULATIVE_HIRES_BY_SOURCE_SQL, monthly_hires=monthly_hires_by_source(mart))
 
 
 def monthly_hires_by_role(mart: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from hirelake.functions import month_start
+from hirelake.plans.metrics import CUMULATIVE_HIRES_BY_SOURCE_SQL, MONTHLY_HIRES_BY_SOURCE_SQL
 from hirelake.plans.model import (
     dim_candidates,
     dim_roles,
@@ -61,17 +62,6 @@ GROUP BY active_month
 ORDER BY active_month
 """
 
-# Hires per source and month over a mart table; the running total reads this view.
-MONTHLY_HIRES_BY_SOURCE_SQL = """
-SELECT candidate_source AS source, trunc(decision_date, 'MM') AS hire_month, count(*) AS hires_this_month
-FROM {mart} WHERE passed_interview_count > 0 AND decision_date IS NOT NULL GROUP BY ALL
-"""
-CUMULATIVE_HIRES_BY_SOURCE_SQL = """
-SELECT source, hire_month, date_format(hire_month, 'yyyy-MM') AS month_label, hires_this_month,
-       sum(hires_this_month) OVER (PARTITION BY source ORDER BY hire_month) AS cumulative_hires
-FROM {monthly_hires} ORDER BY source NULLS FIRST, hire_month
-"""
-
 METRIC_VIEWS = ["monthly_active_applications", "cumulative_hires_by_source"]
 STAGED_TABLES = ["stg_candidates", "stg_applications", "stg_interviews", "dq_alerts"]
 STAR_TABLES = ["dim_candidates", "dim_roles", "fact_applications", "fact_interviews"]

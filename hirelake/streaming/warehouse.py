@@ -2,12 +2,11 @@
 
 One streaming query reads the raw export folders as a single tagged stream.
 Its ``foreachBatch`` handler is one incremental warehouse run, numbered by the
-batch id: it lands the batch's raw rows in per-run append logs, updates the
-kept tables from the previous run's versions, writes any metric outputs from
-the new mart, and records the run.  Spark replays an unfinished batch with the
-same files, and the run rewrites the same versions, so stops and restarts
-neither lose nor double rows.  Late rows of any age are handled, since every
-update is keyed by application or slot rather than by time.
+batch id: it lands the batch's raw rows as partitions of that run, brings the kept
+tables up to date, writes any metric outputs from the new mart, and records the run.
+Spark replays an unfinished batch with the same files, and the run replaces the same
+partitions, so stops and restarts neither lose nor double rows.  Late rows of any age are
+handled, since every update is keyed by application or slot rather than by arrival.
 """
 
 from __future__ import annotations
@@ -15,10 +14,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hirelake.plans.incremental import IncrementalWarehouse
+from hirelake.plans.incremental import RUN, IncrementalWarehouse
 from hirelake.schemas import RAW_SCHEMAS, RAW_TABLES
-from hirelake.sources.versions import AppendLog, VersionedTable
+from hirelake.sources.partitions import overwrite_partitions, read_partitions
 from hirelake.streaming.sources import rows_of, tagged_raw_streams
 
 # A metric output: a function of the current hiring mart.
@@ -29,34 +30,35 @@ class StreamingWarehouse:
     """Kept tables and outputs under ``root``, fed by micro-batches of raw rows."""
 
     def __init__(self, spark: SparkSession, root: str, parts: Sequence[str],
-                 outputs: dict[str, MartOutput] | None = None):
+                 outputs: dict[str, MartOutput] | None = None, period: str = "month"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.outputs = outputs or {}
         needed = set(parts) | ({"mart"} if self.outputs else set())
-        self.warehouse = IncrementalWarehouse(spark, self.root, parts=sorted(needed))
-        self.raw_logs = {t: AppendLog(spark, f"{self.root}/_raw/{t}", RAW_SCHEMAS[t])
-                         for t in RAW_TABLES}
+        self.warehouse = IncrementalWarehouse(spark, self.root, parts=sorted(needed), period=period)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function: one warehouse run per micro-batch."""
-        run = batch_id + 1
+        run, new, old = batch_id + 1, {}, {}
         batch = batch.persist()
         try:
-            new = {t: log.write(rows_of(batch, t), run) for t, log in self.raw_logs.items()}
+            for table in RAW_TABLES:
+                folder = f"{self.root}/raw/{table}"
+                overwrite_partitions(rows_of(batch, table).withColumn("run", F.lit(run)), folder, "run")
+                landed = read_partitions(self.spark, folder, StructType([*RAW_SCHEMAS[table], RUN]), "run")
+                new[table] = landed.where(F.col("run") == run).drop("run")
+                old[table] = landed.where(F.col("run") < run).drop("run")
         finally:
             batch.unpersist()
-        old = {t: log.read(run - 1) for t, log in self.raw_logs.items()}
-        self.warehouse.apply(run, {}, new, old, commit=False)
-        if self.outputs:
-            mart = self.warehouse.table_at("dm_hiring_process", run)
-            for name, output in self.outputs.items():
-                result = output(mart)
-                VersionedTable(self.spark, f"{self.root}/{name}", result.schema).write(result, run)
+        self.warehouse.apply(run, new, old)
         self.warehouse.commit(run, {})
+        for name, output in self.outputs.items():
+            output(self.warehouse.table("dm_hiring_process")).write.mode("overwrite").parquet(f"{self.root}/outputs/{name}")
 
     def table(self, name: str) -> DataFrame:
         """A kept table or output as of the last completed batch."""
+        if name in self.outputs:
+            return self.spark.read.parquet(f"{self.root}/outputs/{name}")
         return self.warehouse.table(name)
 
     def run(self, folders: dict[str, str], checkpoint: str,

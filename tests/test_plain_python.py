@@ -1,7 +1,7 @@
 """Staging, checks, star schema, mart and metrics against loops over all raw rows.
 
-Each expected result is worked out row by row in plain Python, with nested loops where
-the jobs join and aggregate, and compared as a multiset.
+Each expected result is worked out row by row in plain Python, with loops where the
+jobs join and aggregate, and compared as a multiset.
 """
 
 from __future__ import annotations
@@ -67,14 +67,16 @@ def expected(raw):
             if r.app_id is not None and r.candidate_id is not None and r.role_level in VALID_ROLES]
     kept, repeats = interviews_staged(interviews)
     facts = [(*a, days(a[4], a[3]), "Active" if a[4] is None else "Closed") for a in apps]
-    held = [(i, a) for i in kept for a in apps if i[1] == a[0]]
+    apps_of, cands_of = dict(grouped(apps, lambda a: a[0])), dict(grouped(cands, lambda c: c[0]))
+    raw_apps_of = dict(grouped(applications, lambda a: a.app_id))
+    held = [(i, a) for i in kept for a in apps_of.get(i[1], ())]
     passes = Counter(i[1] for i, _ in held if i[3] == "Passed")
     pairs = Counter()
     for a in facts:
-        for c in cands:
-            if c[0] == a[1]:
-                pairs[a[0], a[1], c[1], c[2], a[2], a[3], a[4], a[7], a[6], a[5]] += passes[a[0]]
+        for c in cands_of.get(a[1], ()):
+            pairs[a[0], a[1], c[1], c[2], a[2], a[3], a[4], a[7], a[6], a[5]] += passes[a[0]]
     mart = [(*row, passed) for row, passed in pairs.items()]
+    interviewed, passed = {i[1] for i in kept}, {i[1] for i in kept if i[3] == "Passed"}
     hires = [m for m in mart if m[6] is not None and m[10] > 0]
     today = dt.datetime.now(dt.timezone.utc).date()
     active = [(day, m) for m in mart if m[5] is not None for day in months(m[5], m[6] or today)]
@@ -91,8 +93,7 @@ def expected(raw):
             ("raw_interviews", i.interview_id,
              f"interview_date ({i.interview_date}) is before applied_date ({a.applied_date})")
             for i in interviews if i.app_id is not None and i.interview_date is not None
-            for a in applications if a.app_id == i.app_id and a.applied_date is not None
-            and i.interview_date < a.applied_date],
+            for a in raw_apps_of.get(i.app_id, ()) if a.applied_date is not None and i.interview_date < a.applied_date],
         "decision_before_application": [
             ("raw_applications", a.app_id,
              f"decision_date ({a.decision_date}) is before applied_date ({a.applied_date})")
@@ -112,7 +113,6 @@ def expected(raw):
     reasons += [("raw_interviews", r.interview_id, r.loaded_at, "invalid_outcome")
                 for r in interviews if r.outcome not in VALID_OUTCOMES]
     reasons += [("raw_interviews", r.interview_id, r.loaded_at, "duplicate_slot") for r in repeats]
-    known = {c[0] for c in cands}
     return {
         staging.stage_candidates_job: cands,
         staging.stage_applications_job: apps,
@@ -124,10 +124,11 @@ def expected(raw):
         quality.dq_alert_summary_job: [
             (name, "raw_applications" if name.startswith("decision") else "raw_interviews", len(rows),
              len({r[2] for r in rows} - {None}), sum(r[3] is None for r in rows)) for name, rows in alerts.items()],
-        quality.orphan_applications_job: [a for a in apps if a[1] not in known],
-        quality.orphan_interviews_job: [i for i in kept if i[1] not in {a[0] for a in apps}],
+        quality.orphan_applications_job: [a for a in apps if a[1] not in cands_of],
+        quality.orphan_interviews_job: [i for i in kept if i[1] not in apps_of],
         model.dim_candidates_job: cands,
         model.fact_applications_job: facts,
+        model.fact_interviews_job: [(*i, a[1], a[3]) for i, a in held],
         warehouse.build_mart_job: mart,
         metrics.monthly_active_applications_job: [
             (day, f"{day:%Y-%m}", len({m[0] for _, m in rows})) for day, rows in grouped(active, lambda r: r[0])],
@@ -150,8 +151,8 @@ def expected(raw):
             for key, rows in grouped([m for m in mart if m[5]], lambda m: (m[3], month(m[5])))],
         metrics.hiring_funnel_by_role_job: [
             (role, ORDER[role], day, f"{day:%Y-%m}", len(ids := {m[0] for m in rows}),
-             len(ids & {i[1] for i in kept}), len(ids & {i[1] for i in kept if i[3] == "Passed"}),
-             len({m[0] for m in rows if m in hires}))
+             len(ids & interviewed), len(ids & passed),
+             len({m[0] for m in rows if m[6] is not None and m[10] > 0}))
             for (role, day), rows in grouped([m for m in mart if m[5]], lambda m: (m[4], month(m[5])))],
         metrics.monthly_applications_by_source_job: [
             (*key, len(rows), len({m[1] for m in rows})) for key, rows in grouped(mart, lambda m: (m[3], month(m[5])))],

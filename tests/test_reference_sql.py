@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from hirelake.plans import current, quality
 from hirelake.plans import sql as reference_sql
 from hirelake.runtime import fresh_location
-from hirelake.schemas import RAW_APPLICATIONS, RAW_CANDIDATES, RAW_SCHEMAS, RAW_TABLES
+from hirelake.schemas import RAW_APPLICATIONS, RAW_CANDIDATES, RAW_TABLES
 from hirelake.sources.raw import read_raw
-from hirelake.sources.versions import VersionedTable
 
 
 def _current_job(table):
     def job(spark, folder):
         # Merge the table in two batches, the second one twice: idempotent merges.
-        store = VersionedTable(spark, fresh_location(spark, f"current-{table}"), RAW_SCHEMAS[table])
+        store = fresh_location(spark, f"current-{table}")
         rows = read_raw(spark, folder, table)
         cut = F.lit("2023-01-01T00:00:00+00:00").cast("timestamp")
         current.merge_batch(store, rows.where(F.col("loaded_at") <= cut), table)

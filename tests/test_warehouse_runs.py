@@ -58,7 +58,7 @@ def test_refresh_is_not_stopped_by_leftover_files(spark, smallest, full):
 def test_incremental_runs_take_rows_that_land_late(spark, smallest):
     raw = read_raw_tables(spark, smallest)
     last = raw[RAW_APPLICATIONS].agg(F.max("loaded_at")).first()[0]
-    warehouse = IncrementalWarehouse(spark, fresh_location(spark, "late-test"))
+    warehouse = IncrementalWarehouse(spark, fresh_location(spark, "late-test"), period="year")
     # First without half of the rows loaded at the very last moment, and without the latest
     # loads of another table; these land before the second run.
     shared = {t: df.withColumn("loaded_at", F.least("loaded_at", F.lit(last))) for t, df in raw.items()}
@@ -96,7 +96,7 @@ def _broken(raw):
 def test_incremental_runs_equal_full_refresh(spark, smallest, full):
     database, counts = full
     raw = read_raw_tables(spark, smallest)
-    warehouse = IncrementalWarehouse(spark, fresh_location(spark, "incremental-test"))
+    warehouse = IncrementalWarehouse(spark, fresh_location(spark, "incremental-test"), period="quarter")
     warehouse.refresh(_as_of(raw, CUTOFFS[0]))
     with pytest.raises(Exception):
         warehouse.refresh(_broken(_as_of(raw, CUTOFFS[1])))
@@ -127,7 +127,7 @@ def test_streaming_warehouse_with_restart_equals_batch(spark, smallest):
     folders = {t: f"{export_root}/{t}" for t in RAW_TABLES}
     outputs = {"cumulative_hires_by_source": metrics.cumulative_hires_by_source}
     warehouse = StreamingWarehouse(spark, fresh_location(spark, "stream-test"),
-                                   ["alerts", "mart"], outputs)
+                                   ["alerts", "mart"], outputs, period="year")
     checkpoint = f"{ensure_checkpoint_dir(spark)}/stream-test-{id(warehouse)}"
     for first in (True, False):
         files = _write_wave(spark, smallest, export_root, first, "yyyy-MM")
