@@ -80,7 +80,7 @@ def active_applications_by_role(mart: DataFrame, as_of=None) -> DataFrame:
             .orderBy("active_month", "role_level"))
 
 
-def _hires(mart: DataFrame) -> DataFrame:
+def hires(mart: DataFrame) -> DataFrame:
     """Mart rows that are hires: decided, with at least one passed interview."""
     return mart.where(F.col("decision_date").isNotNull() & (F.col("passed_interview_count") > 0))
 
@@ -115,7 +115,7 @@ def cumulative_hires_by_source(mart: DataFrame) -> DataFrame:
 def monthly_hires_by_role(mart: DataFrame) -> DataFrame:
     """Hire rows per role level and decision month, in seniority order."""
     roles = dim_roles(mart.sparkSession)
-    counts = (_hires(mart)
+    counts = (hires(mart)
               .groupBy("role_level", month_start("decision_date").alias("hire_month"))
               .agg(F.count(F.lit(1)).alias("hires_this_month")))
     return (counts.join(F.broadcast(roles), "role_level", "inner")

@@ -14,6 +14,10 @@ RAW_CANDIDATES = "raw_candidates"
 RAW_APPLICATIONS = "raw_applications"
 RAW_INTERVIEWS = "raw_interviews"
 RAW_TABLES = (RAW_CANDIDATES, RAW_APPLICATIONS, RAW_INTERVIEWS)
+# Further exports that some reports read: job openings, and who applied for and interviewed on what.
+RAW_OPENINGS = "raw_openings"
+APPLICATION_OPENINGS = "raw_application_openings"
+INTERVIEW_PANELS = "raw_interview_panels"
 
 SALARY_TYPE = DecimalType(38, 9)
 
@@ -37,13 +41,24 @@ INTERVIEW_FIELDS = [
     StructField("interview_date", DateType()),
     StructField("outcome", StringType()),
 ]
+OPENING_FIELDS = [
+    StructField("opening_id", LongType()),
+    StructField("role_level", StringType()),
+    StructField("opened_date", DateType()),
+    StructField("positions", LongType()),
+]
 LOADED_AT = StructField("loaded_at", TimestampType())
 
-# Raw tables as landed: the declared columns plus the load time set by the loader.
+# Raw tables as landed: the declared columns plus the load time set by the loader, which the
+# two link tables lack.
 RAW_SCHEMAS = {
     RAW_CANDIDATES: StructType(CANDIDATE_FIELDS + [LOADED_AT]),
     RAW_APPLICATIONS: StructType(APPLICATION_FIELDS + [LOADED_AT]),
     RAW_INTERVIEWS: StructType(INTERVIEW_FIELDS + [LOADED_AT]),
+    RAW_OPENINGS: StructType(OPENING_FIELDS + [LOADED_AT]),
+    APPLICATION_OPENINGS: StructType([StructField("app_id", LongType()), StructField("opening_id", LongType())]),
+    INTERVIEW_PANELS: StructType([StructField("interview_id", LongType()), StructField("interviewer_id", LongType()),
+                                  StructField("stage", StringType())]),
 }
 # The declared business columns of each raw table, without loaded_at.
 DECLARED_COLUMNS = {
@@ -75,6 +90,9 @@ VALID_OUTCOMES = ["Passed", "Rejected", "No Show"]
 PASSED = "Passed"
 NO_SHOW = "No Show"
 
+# Interview stages in the order that an application passes through them.
+STAGES = ["Phone Screen", "Technical", "Team", "Final"]
+
 # Sourcing channels the ATS is meant to use (staging does not enforce them).
 KNOWN_SOURCES = ["LinkedIn", "Referral", "Career Page", "Job Board"]
 

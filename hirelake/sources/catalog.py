@@ -22,10 +22,14 @@ def create_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
 
 
-def create_table_if_absent(spark: SparkSession, name: str, schema: StructType) -> None:
-    """Create an empty Parquet table with ``schema``; an existing table is kept as it is."""
+def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, partition: str | None = None) -> None:
+    """Create an empty Parquet table with ``schema``; an existing table is kept as it is.
+
+    Overwriting a table with a ``partition`` column replaces only the partitions that the new rows have.
+    """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet")
+    parts = f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (`{partition}`)" if partition else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{parts}")
 
 
 def create_raw_tables(spark: SparkSession, database: str) -> list[str]:
