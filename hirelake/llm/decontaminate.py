@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from hirelake.llm.text import annotate, others, words
+from hirelake.llm.text import annotate, numbered, others, restored, words
 
 WINDOW_WORDS = 13
 # Benchmark text searched in one pass; a larger benchmark takes several passes, so the
@@ -141,8 +141,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, text: str
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that repeat no, or next to no, benchmark text, with their columns."""
-    found = find_benchmark_passages(docs, benchmark)
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    plain, names = numbered(docs)
+    return restored(find_benchmark_passages(plain, benchmark, text=names["text"]).where("NOT contaminated"), names)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

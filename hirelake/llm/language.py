@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from hirelake.llm.text import WordVectors, annotate
+from hirelake.llm.text import WordVectors, annotate, numbered, restored
 
 UNKNOWN = "und"
 # Training documents of each language; enough for stable frequencies of common words,
@@ -136,8 +136,9 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     others together, are dropped.
     """
     model = fit_language_model(docs.where(~held_out()))
-    found = identify_language(docs, model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(*docs.columns)
+    plain, names = numbered(docs)
+    found = identify_language(plain, model, text=names["text"])
+    return restored(found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)), names)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

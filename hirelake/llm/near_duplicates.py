@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from hirelake.llm.text import annotate, words
+from hirelake.llm.text import annotate, quoted, words
 from hirelake.runtime import reliable_checkpoint
 
 NGRAM_WORDS = 5
@@ -251,7 +251,8 @@ def drop_similar(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id")
     Documents without words stay, as they are similar to nothing.
     """
     found = join_similar(docs, text=text, doc_id=doc_id)
-    return docs.join(found.where(F.col("class_id") == F.col(doc_id)).select(doc_id), doc_id, "left_semi").select(*docs.columns)
+    return docs.join(found.where(F.col("class_id") == F.col(doc_id)).select(doc_id), doc_id, "left_semi").select(
+        *[quoted(column) for column in docs.columns])
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,10 @@ Strict patterns find the usual forms; what they find is always kept.  Looser pat
 propose further spans, which may overlap: "jo at example dot org", numbers with unusual
 separators.  Boosted trees score these by their format and by the words before them, and
 a threshold for each kind selects among them.  Each kind has its own trees, so a rare one
-is learned as well as a frequent one.  They are trained on the whole corpus itself: on its own personal data, rewritten to looser forms, against spoiled copies of it
-and what the loose patterns meet that cannot be personal data.  Their other matches may
-be real and count as neither.  The trees run as column expressions.
+is learned as well as a frequent one.  They are trained on the whole corpus itself: on its
+own personal data, rewritten to looser forms, against spoiled copies of it and what the
+loose patterns meet that cannot be personal data.  Their other matches may be real and
+count as neither.  The trees run as column expressions.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.text import others, quoted
+from hirelake.llm.text import numbered, others, quoted
 
 KINDS = ("email", "ip", "card", "phone")
 # For each kind.
@@ -58,6 +59,11 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _above_255(part: Column) -> Column:
+    """Whether a run of digits of any length is a number above 255."""
+    return F.coalesce(part.try_cast("long") > 255, F.lit(True))
+
+
 def _valid(kind: str, value: Column) -> Column:
     """Whether what a strict pattern matched is of that kind."""
     if kind == "ip":
@@ -77,7 +83,7 @@ def _refuted(rank: Column, value: Column, before: Column) -> Column:
     """Whether what a loose pattern matched cannot be of its kind, by its own form or name."""
     parts = F.filter(F.split(value, "[^0-9]+"), lambda part: part != "")
     return (F.when(rank == KINDS.index("email"), value.rlike(r"[^A-Za-z0-9-][0-9][A-Za-z0-9-]*$"))
-            .when(rank == KINDS.index("ip"), F.exists(parts, lambda part: part.cast("long") > 255))
+            .when(rank == KINDS.index("ip"), F.exists(parts, _above_255))
             .when(rank == KINDS.index("card"), ~F.call_function("luhn_check", _digits(value)))
             .otherwise(value.rlike(_DATE) | value.rlike(_ISBN) | before.rlike(r"\bv(?:ersion)?[ .:]*$")))
 
@@ -125,7 +131,7 @@ def _features(rank: Column, value: Column, before: Column) -> list[Column]:
     parts = F.filter(F.split(value, "[^0-9]+"), lambda part: part != "")
     return [column.cast("int") for column in (
         rank, F.least(F.length(digits), F.lit(20)), F.least(F.size(parts), F.lit(8)),
-        F.coalesce(F.call_function("luhn_check", digits), F.lit(False)), F.exists(parts, lambda part: part.cast("long") > 255),
+        F.coalesce(F.call_function("luhn_check", digits), F.lit(False)), F.exists(parts, _above_255),
         value.rlike(_DOMAINS), value.rlike(r"[\[(]|dot"), value.rlike(r"[/_]"), value.rlike(r"^(?:19|20)[0-9]{2}\D"),
         cue, before.rlike(_FOIL))]
 
@@ -305,8 +311,8 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def redact_personal_data(docs: DataFrame, model: SpanModel | None = None, *, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; null texts stay null."""
-    names = {column: f"c{number}" for number, column in enumerate(docs.columns)}
-    found = find_personal_data(docs.withColumnsRenamed(names), model, text=names[text])
+    plain, names = numbered(docs)
+    found = find_personal_data(plain, model, text=names[text])
     return found.select(*[
         (redacted(F.col(name), F.col("spans")) if column == text else F.col(name)).alias(column)
         for column, name in names.items()])

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # Texts handled at once in a task: enough to spread the cost of a batch, few enough
 # that a batch of very long texts fits in memory.
@@ -38,6 +38,17 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` under column names that clash with nothing, and the new name of each column."""
+    names = {column: f"_own_{number}" for number, column in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def restored(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The columns that :func:`numbered` renamed, under their own names."""
+    return docs.select(*[F.col(new).alias(column) for column, new in names.items()])
+
+
 def annotate(docs: DataFrame, fields: StructType,
              start: Callable[[], Callable[..., Sequence[Sequence]]],
              texts: Sequence[str] = ("text",), keep: Sequence[str] | None = None) -> DataFrame:
@@ -50,10 +61,11 @@ def annotate(docs: DataFrame, fields: StructType,
     """
     carried = [c for c in (docs.columns if keep is None else keep)
                if c.lower() not in {name.lower() for name in fields.names}]
-    schema = StructType([docs.schema[c] for c in carried] + list(fields))
+    # Batches go to Python under plain names, as Spark does not take names with dots there.
+    schema = StructType([StructField(f"_kept_{i}", docs.schema[c].dataType) for i, c in enumerate(carried)] + list(fields))
     types = [to_arrow_type(field.dataType) for field in fields]
     source = docs.select(
-        *[F.col(quoted(c)) for c in carried],
+        *[F.col(quoted(c)).alias(f"_kept_{i}") for i, c in enumerate(carried)],
         *[F.col(quoted(c)).alias(f"_text_{i}") for i, c in enumerate(texts)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +80,7 @@ def annotate(docs: DataFrame, fields: StructType,
                     + [pa.array(values, kind) for values, kind in zip(made, types)],
                     names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(run, schema).toDF(*carried, *fields.names)
 
 
 class WordVectors:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from hirelake.llm.decontaminate import drop_contaminated, find_benchmark_passages
 from hirelake.llm.text import words
 
@@ -35,8 +37,9 @@ def test_hits_equal_a_search_at_every_word(spark, make_docs, odd_texts):
 
 def test_only_contaminated_documents_go(spark, make_docs):
     passage = " ".join(f"word{i}" for i in range(20))
-    docs = make_docs([passage, passage + " filler" * 1000, "clean", None])
+    docs = make_docs([passage, passage + " filler" * 1000, "clean", None]).withColumns(
+        {name: F.lit("own") for name in ("items", "n_words", "a.b")})
     benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
     kept = drop_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
+    assert kept.columns == docs.columns and set(kept.collect()) == set(docs.where("doc_id > 0").collect())
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4

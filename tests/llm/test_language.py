@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from hirelake.llm.language import fit_language_model, identify_language, keep_identified
 
 # Made-up sentences of common words.
@@ -30,7 +32,8 @@ def test_known_and_unknown_words(make_docs, odd_texts):
 
 
 def test_documents_without_a_language_go(make_docs):
-    docs = corpus(make_docs)
-    assert keep_identified(docs).count() == docs.count() and keep_identified(docs).columns == docs.columns
+    docs = corpus(make_docs).withColumn("a.b", F.lit("own"))
+    assert keep_identified(docs).columns == docs.columns
+    assert set(keep_identified(docs).collect()) == set(docs.collect())
     unknown = fit_language_model(docs.limit(0))
     assert {r.lang_pred for r in identify_language(docs, unknown).collect()} == {"und"}

@@ -17,7 +17,8 @@ PATTERNS = {
 # All made up for the test.
 TEXTS = ["mail a@b.c_d@e.fr or x.y+z@host-1.example.org.", "4111 1111 1111 1111, 4111 1111 1111 1112, 4111-1111-1111-1111",
          "+1 (980) 555-6268 and +12 34", "10.0.0.256 10.0.0.255 1.2.3.4.5.6.7.8 010.1.1.1", "\U0001F600 a@b.cd \U0001F600 +49 30 1234567",
-         "a@b a@@b.c @b.c", "ip [.] 10[.]1[.]2[.]3"]
+         "a@b a@@b.c @b.c", "ip [.] 10[.]1[.]2[.]3", "write 1234567890123456789012@example.org",
+         "see 12345678901234567890123.1.2.3 at 99999999999999999999999 dot 1 dot 2 dot 3"]
 
 
 def luhn(digits):
@@ -76,6 +77,13 @@ def test_a_kind_in_few_of_many_documents_is_learned(spark):
     assert redact_personal_data(new, model).first().text == "paid by [CARD] or 4111.1111.1111.1112"
 
 
+def test_long_runs_of_digits_are_redacted_and_learned_from(make_docs):
+    # Made-up addresses like those of automatic senders.
+    texts = [f"write {10**22 + i}@example.org or {10**21 + i} at example.org" for i in range(50)]
+    redacted = [r.text for r in redact_personal_data(make_docs(texts)).collect()]
+    assert all(text.startswith("write [EMAIL] or ") for text in redacted)
+
+
 def test_redaction_and_empty_tables(make_docs):
     docs = make_docs(["a@b.cd, +1 (980) 555-6268!", None, "", "clean"])
     redacted = redact_personal_data(docs)
