@@ -9,14 +9,15 @@ until one group is left.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,42 +30,87 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 50_000
 # Part of its sequences that a group above its lower bound packs again with others.
 REPACKED_PART = 16
-# Strings whose token ids a task remembers.
-REMEMBERED = 300_000
+# Words whose token ids a task remembers.
+REMEMBERED = 800_000
 
-_WIDE_GAP = re.compile(r"\s\s")
+# Longer strings are left to the tokenizer itself, which takes any length well.
+LONGEST_FAST = 1000
+
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def merge_ranks(tokenizer: str) -> dict[bytes, int] | None:
+    """The ids of all tokens by their bytes, if a lower id always means an earlier merge.
+
+    Only byte-level tokenizers without a normalizer are looked at; None for any other.
+    """
+    described = json.loads(tokenizer)
+    model, split = described["model"], described["pre_tokenizer"] or {}
+    if (model.get("type") != "BPE" or split.get("type") != "ByteLevel" or split.get("add_prefix_space")
+            or not split.get("use_regex") or described["normalizer"] or model.get("ignore_merges")):
+        return None
+    # Byte-level vocabularies write visible bytes as they are and the others from U+0100 on.
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in seen]
+    byte_of = {chr(byte): byte for byte in seen} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
+    merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if merged != sorted(set(merged)):
+        return None
+    added = {token["content"] for token in described["added_tokens"]}
+    return {bytes(byte_of[char] for char in token): number for token, number in model["vocab"].items() if token not in added}
 
 
 class WordTokens(dict):
-    """Token ids, as bytes, of strings that begin at a single space or at the text's start.
+    """Token ids, as bytes, of the words between single spaces, each with the space before it.
 
     Byte-level tokenizers never join characters across the start of a space that stands
-    alone, so a text without runs of white space may be put together from such strings.
+    alone, so a text without further white space beside its spaces may be put together from its
+    words.  Words that begin or end with white space, or are empty, have None here: texts
+    that hold them are tokenized whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: str):
         super().__init__()
-        self.tokenizer = tokenizer
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes()
-                for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
+        ranks = merge_ranks(tokenizer)
+        # The same ids, several times as fast.
+        self.fast = ranks and tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={
+            token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()})
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def learn(self, new: set[str]) -> None:
+        """Find the ids of words that are not known yet."""
+        plain = [word for word in new if word and not word[0].isspace() and not word[-1].isspace()]
+        self.update(dict.fromkeys(new))
+        short = [word for word in plain if len(word) <= LONGEST_FAST] if self.fast else []
+        if short:
+            ids = self.fast.encode_to_numpy(" " + " ".join(short), allowed_special="all").astype("<u4")
+            starts, data = 4 * np.flatnonzero(self.after_space[ids]), ids.tobytes()
+            if len(starts) == len(short):
+                self.update(zip(short, map(data.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(data)]))))
+        if plain and (len(short) < len(plain) or self[short[0]] is None):
+            self.update((word, self.whole(" " + word)) for word in plain if self[word] is None)
 
     def of(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
         if len(self) > REMEMBERED:
             self.clear()
-        split = [None if _WIDE_GAP.search(text) else _at_spaces(text) for text in texts]
-        new = list(set().union(*[found for found in split if found is not None]) - self.keys())
-        self.update(zip(new, self.ids(new)))
-        whole = iter(self.ids([text for text, found in zip(texts, split) if found is None]))
-        for found in split:
-            yield next(whole) if found is None else b"".join([self[string] for string in found])
-
-
-def _at_spaces(text: str) -> list[str]:
-    first, *rest = text.split(" ")
-    return [first, *[" " + string for string in rest]]
+        split = [text.split(" ") for text in texts]
+        firsts = [words.pop(0) for words in split]
+        new = set().union(*split) - self.keys()
+        if new:
+            self.learn(new)
+        for text, first, words in zip(texts, firsts, split):
+            try:
+                rest = None if first[-1:].isspace() else b"".join(map(self.__getitem__, words))
+            except TypeError:
+                rest = None
+            yield self.whole(text) if rest is None else self.whole(first) + rest
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer: str, *, text: str = "text", doc_id: str = "doc_id",
@@ -84,7 +130,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, *, text: str = "text", doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known = WordTokens(Tokenizer.from_str(shared.value))
+        known = WordTokens(shared.value)
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)
@@ -206,14 +252,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, with_ids: bool = True,
     """Tokenize and pack whole documents; ``tokenizer`` is the text of a tokenizer file.
 
     Token ids take more room than the texts, so they are not carried through the packing:
-    if asked for, they are made again for the packed pieces.
+    if asked for, they are written once and joined to the packed pieces.
     """
-    pieces = tokenize_pieces(docs, tokenizer, with_ids=False, sequence_tokens=sequence_tokens)
-    packed = pack_pieces(pieces, sequence_tokens)
+    pieces = tokenize_pieces(docs, tokenizer, with_ids=with_ids, sequence_tokens=sequence_tokens)
     if not with_ids:
-        return packed
-    ids = tokenize_pieces(docs, tokenizer, sequence_tokens=sequence_tokens).select("doc_id", "piece", "ids")
-    return packed.join(ids, ["doc_id", "piece"])
+        return pack_pieces(pieces, sequence_tokens)
+    pieces = reliable_checkpoint(pieces)
+    return pack_pieces(pieces.drop("ids"), sequence_tokens).join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,19 +5,28 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from hirelake.llm.packing import best_fit, least_sequences, pack_documents, pack_pieces, read_tokenizer
 
-TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_tokens_are_read_back_from_the_sequences(make_docs, odd_texts):
+@pytest.fixture(scope="module")
+def tokenizer_file():
+    """A tokenizer from the folder that TOKENIZER_DIR names."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.fail("set TOKENIZER_DIR to the folder holding byte_bpe_50k.json")
+    return os.path.join(folder, "byte_bpe_50k.json")
+
+
+def test_tokens_are_read_back_from_the_sequences(make_docs, odd_texts, tokenizer_file):
     texts = [*odd_texts, "it 's  two\n words ", "a <|endoftext|> b", "tab\tand   space", *("short text " * i for i in range(40))]
-    rows = pack_documents(make_docs(texts), read_tokenizer(TOKENIZER)).toPandas().sort_values(["sequence_id", "offset"])
+    rows = pack_documents(make_docs(texts), read_tokenizer(tokenizer_file)).toPandas().sort_values(["sequence_id", "offset"])
     for _, held in rows.groupby("sequence_id"):
         assert held.offset.tolist() == (held.length.cumsum() - held.length).tolist() and held.length.sum() <= 2048
-    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
     for number, pieces in rows.sort_values("piece").groupby("doc_id"):
         ids = np.frombuffer(b"".join(pieces.ids), "<u4").tolist()
         assert ids == tokenizer.encode(texts[number] or "", add_special_tokens=False).ids + [0], texts[number]
