@@ -90,7 +90,23 @@ NOTICES = [
       for text in (f"Licensed under CC {short} {version}", f"Creative Commons {name} {version} {where}")],
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
                 "rights to this work"),
+    # Short statements and the headings of whole licenses.
+    *[(license, f"licensed under {text}") for license, text in (
+        ("MIT", "the terms of the MIT license"), ("Apache-2.0", "the Apache License 2.0"), ("Apache-2.0", "Apache 2.0"),
+        ("Apache-2.0", "the terms of the Apache License, Version 2.0"), ("MPL-2.0", "the Mozilla Public License 2.0"))],
+    *[(f"{name}-{version}.0", text.format(name=name, version=version))
+      for name, version in (("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3))
+      for text in ("licensed under {name}v{version}", "licensed under the {name}v{version}", "licensed under the {name} v{version}",
+                   "licensed under the GNU {name}v{version}")],
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
 ]
+NOTICES += [(license, f"SPDX-License-Identifier: {license}")
+            for license in dict.fromkeys(license for license, _ in NOTICES) if not license.startswith("LicenseRef")]
 
 # Words that tell a license from its relatives, besides version numbers.
 _GNU_NAMES = {b"lesser", b"library", b"affero"}

@@ -48,3 +48,19 @@ def test_related_licenses_are_told_apart(make_docs):
     }
     found = {r.text: [match.license for match in r.licenses] for r in find_licenses(make_docs(list(texts))).collect()}
     assert found == {text: [license] if license else [] for text, license in texts.items()}
+
+
+def test_everyday_statements_and_headings(make_docs):
+    texts = {
+        "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause", "SPDX-License-Identifier: MIT-0": "MIT-0",
+        "is licensed under the terms of the MIT license.": "MIT", "Licensed under the Apache License 2.0": "Apache-2.0",
+        "licensed under GPLv3": "GPL-3.0", "licensed under the LGPLv3.": "LGPL-3.0",
+        "Apache License\n   Version 2.0, January 2004\n http://www.apache.org/licenses/": "Apache-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "GPL-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "LGPL-3.0",
+        "they asked whether the driver was licensed under the terms of the new law": None,
+    }
+    found = {r.text: [match.license for match in r.licenses] for r in find_licenses(make_docs(list(texts))).collect()}
+    assert found == {text: [license] if license else [] for text, license in texts.items()}
+    assert find_licenses(make_docs(["MIT"]).limit(0)).count() == 0
