@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from hirelake.plans import metrics, model, quality, staging, warehouse
-from hirelake.schemas import RAW_TABLES, VALID_OUTCOMES, VALID_ROLES, WHITESPACE
+from hirelake.schemas import RAW_SCHEMAS, RAW_TABLES, VALID_OUTCOMES, VALID_ROLES, WHITESPACE
 from hirelake.sources.raw import read_raw
 
 ORDER = {role: place for place, role in enumerate(VALID_ROLES, 1)}
@@ -113,6 +113,7 @@ def expected(raw):
     reasons += [("raw_interviews", r.interview_id, r.loaded_at, "invalid_outcome")
                 for r in interviews if r.outcome not in VALID_OUTCOMES]
     reasons += [("raw_interviews", r.interview_id, r.loaded_at, "duplicate_slot") for r in repeats]
+    people = grouped(apps, lambda a: a[1])
     return {
         staging.stage_candidates_job: cands,
         staging.stage_applications_job: apps,
@@ -124,6 +125,19 @@ def expected(raw):
         quality.dq_alert_summary_job: [
             (name, "raw_applications" if name.startswith("decision") else "raw_interviews", len(rows),
              len({r[2] for r in rows} - {None}), sum(r[3] is None for r in rows)) for name, rows in alerts.items()],
+        quality.staging_row_counts_job: [
+            (name, len(raw[name]), len(rows), len(raw[name]) - len(rows)) for name, rows in zip(RAW_TABLES, (cands, apps, kept))],
+        quality.raw_null_profile_job: [
+            (name, column, len(raw[name]), sum(r[column] is None for r in raw[name]),
+             sum(r[column] is not None and not trim(r[column]) for r in raw[name])
+             if column in ("full_name", "source", "role_level", "outcome") else None)
+            for name in RAW_TABLES for column in RAW_SCHEMAS[name].names],
+        quality.dq_mart_repeated_applications_job: [
+            (app, len(rows), len({m[1] for m in rows}), sum(m[10] for m in rows))
+            for app, rows in grouped(mart, lambda m: m[0]) if len(rows) > 1],
+        metrics.top_candidates_by_applications_job: [
+            (person, len(rows), len({a[0] for a in rows}), rank) for person, rows in people
+            if (rank := 1 + sum(len(others) > len(rows) for _, others in people)) <= 20],
         quality.orphan_applications_job: [a for a in apps if a[1] not in cands_of],
         quality.orphan_interviews_job: [i for i in kept if i[1] not in apps_of],
         model.dim_candidates_job: cands,
