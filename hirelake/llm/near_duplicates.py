@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from hirelake.llm.text import annotate, quoted, words
+from hirelake.operators import connected_components
 from hirelake.runtime import reliable_checkpoint
 
 NGRAM_WORDS = 5
@@ -94,31 +95,6 @@ def signatures(docs: DataFrame, *, text: str, doc_id: str, size: int, bands: int
     return annotate(docs, fields, start, [text], [doc_id])
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """The lowest node (``root``) that each ``node`` of the links ``a``, ``b`` hangs together with.
-
-    Every round points each node's neighbours to the lowest of them, first the higher
-    ones, then the lower ones, until all links lead to a root.
-    """
-    links = reliable_checkpoint(links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        up = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        up = up.where("a <> b").distinct()
-        low = up.groupBy("a").agg(F.min("b").alias("low"))
-        down = up.join(low, "a").select(F.explode(F.array(
-            F.struct("a", F.col("low").alias("b")),
-            F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link")).select("link.*")
-        links = reliable_checkpoint(down.where("a <> b").distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = now
-
-
 def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many n-grams each set on the left has in common with each on the right."""
     shape = len(left), len(right)
@@ -220,7 +196,7 @@ def join_similar(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id",
         F.min("node").alias("copy_of"), F.min_by("bands", "node").alias("bands"))
     classes = lowest.select(F.col("copy_of").alias("node"), F.explode("bands").alias("band"))
     first = classes.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("top")).where("b < top")
-    candidates = connected(classes.join(first.select("band", "b"), "band").select(F.col("node").alias("a"), "b"))
+    candidates = connected_components(classes.join(first.select("band", "b"), "band").select(F.col("node").alias("a"), "b"))
     members = reliable_checkpoint(
         candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct()))
     texts = docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text")).join(members, "node")
@@ -236,7 +212,7 @@ def join_similar(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id",
         lambda rows: compare_blocks(rows, size, similarity), "node long, root long, links long"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("near"), F.max("root").alias("far"))
     ties = found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-    roots = connected(ties)
+    roots = connected_components(ties)
     same = signed.select("node", "words_key").join(lowest.select("words_key", "copy_of"), "words_key", "left")
     return (same.select(F.col("node").alias(doc_id), F.coalesce("copy_of", "node").alias("copy_of"))
             .join(roots.withColumnRenamed("node", "copy_of"), "copy_of", "left")
