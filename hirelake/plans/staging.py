@@ -27,22 +27,30 @@ from hirelake.sources.raw import read_raw
 SLOT = ["app_id", "interview_date", "outcome"]
 
 
+def valid_candidates(raw_candidates: DataFrame) -> DataFrame:
+    """Raw candidate rows with an id and a name."""
+    return raw_candidates.where(F.col("candidate_id").isNotNull() & F.col("full_name").isNotNull())
+
+
 def stage_candidates(raw_candidates: DataFrame) -> DataFrame:
     """Rows with an id and a name, name and source trimmed of Unicode White_Space."""
-    return (raw_candidates
-            .where(F.col("candidate_id").isNotNull() & F.col("full_name").isNotNull())
-            .select("candidate_id",
-                    trim_whitespace("full_name").alias("full_name"),
-                    trim_whitespace("source").alias("source"),
-                    "profile_created_date"))
+    return valid_candidates(raw_candidates).select(
+        "candidate_id",
+        trim_whitespace("full_name").alias("full_name"),
+        trim_whitespace("source").alias("source"),
+        "profile_created_date")
+
+
+def valid_applications(raw_applications: DataFrame) -> DataFrame:
+    """Raw application rows with both ids and an accepted role level."""
+    return raw_applications.where(
+        F.col("app_id").isNotNull() & F.col("candidate_id").isNotNull()
+        & F.col("role_level").isin(VALID_ROLES))
 
 
 def stage_applications(raw_applications: DataFrame) -> DataFrame:
     """Rows with both ids and a role of exactly Junior, Senior or Executive."""
-    return (raw_applications
-            .where(F.col("app_id").isNotNull() & F.col("candidate_id").isNotNull()
-                   & F.col("role_level").isin(VALID_ROLES))
-            .select(*DECLARED_COLUMNS[RAW_APPLICATIONS]))
+    return valid_applications(raw_applications).select(*DECLARED_COLUMNS[RAW_APPLICATIONS])
 
 
 def valid_interviews(raw_interviews: DataFrame) -> DataFrame:

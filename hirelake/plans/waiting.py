@@ -2,18 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hirelake.functions import days_between
 from hirelake.operators import running_total
+from hirelake.plans.interviewers import stage_order
 from hirelake.plans.metrics import as_of_date, hires
 from hirelake.plans.model import dim_roles, fact_applications, mart_from_folder
-from hirelake.plans.staging import stage_applications
-from hirelake.schemas import APPLICATION_OPENINGS, RAW_APPLICATIONS, RAW_OPENINGS, VALID_ROLES
+from hirelake.plans.staging import stage_applications, stage_interviews
+from hirelake.schemas import (
+    APPLICATION_OPENINGS,
+    INTERVIEW_PANELS,
+    RAW_APPLICATIONS,
+    RAW_INTERVIEWS,
+    RAW_OPENINGS,
+    STAGES,
+    VALID_ROLES,
+)
 from hirelake.sources.raw import read_raw
 
 
+def by_day() -> WindowSpec:
+    return Window.partitionBy("role_level").orderBy("day")
+
+
+def waits_by_day(applications: DataFrame, as_of=None) -> DataFrame:
+    """Per role level and days waited: applications, those decided then, and hires among these.
+
+    ``at_risk`` are those that waited at least as long.  Applications made after ``as_of`` or
+    decided before they were made are left out.
+    """
+    today = as_of_date(as_of)
+    decided = F.coalesce(F.col("decision_date") <= today, F.lit(False))
+    waited = F.when(decided, F.col("days_to_decision")).otherwise(days_between(today, "applied_date"))
+    return (applications.where((F.col("applied_date") <= today) & (F.coalesce("days_to_decision", F.lit(0)) >= 0))
+            .groupBy("role_level", waited.alias("day"))
+            .agg(F.count("*").alias("waited"), F.count_if(decided).alias("decisions"),
+                 F.count_if(decided & F.col("hired")).alias("hires"))
+            .withColumn("at_risk", F.sum("waited").over(by_day().rowsBetween(Window.currentRow, Window.unboundedFollowing))))
+
+
 def undecided_share_by_day(facts: DataFrame, as_of=None) -> DataFrame:
     """Share of applications still undecided after each number of days, per role level.
 
@@ -22,22 +51,64 @@ def undecided_share_by_day(facts: DataFrame, as_of=None) -> DataFrame:
     are counted by role and day before anything is ordered, so a window never holds more rows
     than there are days.
     """
-    today = as_of_date(as_of)
-    decided = F.coalesce(F.col("decision_date") <= today, F.lit(False))
-    waited = F.when(decided, F.col("days_to_decision")).otherwise(days_between(today, "applied_date"))
-    days = (facts.where((F.col("applied_date") <= today) & (F.coalesce("days_to_decision", F.lit(0)) >= 0))
-            .groupBy("role_level", waited.alias("day"))
-            .agg(F.count("*").alias("waited"), F.count_if(decided).alias("decisions")))
-    order = Window.partitionBy("role_level").orderBy("day")
-    later = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (days.withColumn("at_risk", F.sum("waited").over(later)).where("decisions > 0")
+    upto = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (waits_by_day(facts.withColumn("hired", F.lit(False)), as_of).where("decisions > 0")
             .withColumn("undecided_share", F.product(1 - F.col("decisions") / F.col("at_risk")).over(upto))
             .join(F.broadcast(dim_roles(facts.sparkSession)), "role_level")
             .select("role_level", "level_order", "day", "at_risk", "decisions", "undecided_share")
             .orderBy("level_order", "day"))
 
 
+def expected_hires_by_role(mart: DataFrame, as_of=None, days: int = 90) -> DataFrame:
+    """How many open applications will likely become hires within the next ``days`` days.
+
+    Each open application shares the fate of those that had waited as long as it has: the
+    chance of a hire on a later day is the share still undecided before that day, among those
+    undecided now, times the rate of hires on it.  Everything is worked out on counts by day.
+    """
+    before = by_day().rowsBetween(Window.unboundedPreceding, -1)
+    still = 1 - F.col("decisions") / F.col("at_risk")
+    waits = (waits_by_day(mart.withColumn("hired", F.col("passed_interview_count") > 0), as_of)
+             .withColumn("share_before", F.coalesce(F.product(still).over(before), F.lit(1.0)))
+             .withColumn("hired_share", F.col("share_before") * F.col("hires") / F.col("at_risk"))
+             .withColumn("hired_soon", F.coalesce(F.sum("hired_share").over(by_day().rangeBetween(1, days)), F.lit(0.0)))
+             .withColumn("open", F.col("waited") - F.col("decisions")).where("open > 0"))
+    return (waits.groupBy("role_level")
+            .agg(F.sum("open").alias("open_applications"),
+                 F.sum(F.col("open") * F.col("hired_soon") / (F.col("share_before") * still)).alias("expected_hires"))
+            .join(F.broadcast(dim_roles(mart.sparkSession)), "role_level")
+            .select("role_level", "level_order", "open_applications", "expected_hires").orderBy("level_order"))
+
+
+def waiting_time_between_steps(stg_applications: DataFrame, stg_interviews: DataFrame, panels: DataFrame) -> DataFrame:
+    """Per role level and move from one step to the next: applications, mean and median days.
+
+    Steps are the application, the first interview of each stage and the decision, in order of
+    their dates.  Interviews shrink to one row per application and stage before they meet the
+    applications, so a placeholder application with very many interviews is no hot spot.
+    """
+    stages = panels.select("interview_id", stage_order("stage").alias("place")).where("place IS NOT NULL").distinct()
+    held = (stg_interviews.where("interview_date IS NOT NULL").join(stages, "interview_id")
+            .groupBy("app_id", "place").agg(F.min("interview_date").alias("day"))
+            .groupBy("app_id").agg(F.collect_list(F.struct("day", F.col("place").cast("int").alias("place"))).alias("held")))
+
+    def step(day: str, place: int):
+        return F.array(F.struct(F.col(day).alias("day"), F.lit(place).alias("place")))
+
+    names = F.array(*map(F.lit, ["Applied", *STAGES, "Decided"]))
+    steps = F.array_sort(F.filter(
+        F.concat(step("applied_date", 0), F.coalesce("held", F.array().cast("array<struct<day:date,place:int>>")),
+                 step("decision_date", len(STAGES) + 1)),
+        lambda each: each["day"].isNotNull()))
+    moves = F.transform(F.slice("steps", 2, len(STAGES) + 2), lambda to, number: F.struct(
+        F.get(names, F.get("steps", number)["place"]).alias("from_step"), F.get(names, to["place"]).alias("to_step"),
+        days_between(to["day"], F.get("steps", number)["day"]).alias("days")))
+    return (stg_applications.select("app_id", "role_level", "applied_date", "decision_date").distinct()
+            .join(held, "app_id", "left").select("role_level", steps.alias("steps"))
+            .select("role_level", F.inline(moves)).groupBy("role_level", "from_step", "to_step")
+            .agg(F.count("*").alias("applications"), F.avg("days").alias("avg_days"), F.median("days").alias("median_days")))
+
+
 def candidate_reapplications(raw_applications: DataFrame) -> DataFrame:
     """Applications of people who applied before, at another role level or after a decision.
 
@@ -103,3 +174,13 @@ def candidate_reapplications_job(spark: SparkSession, folder: str) -> DataFrame:
 def opening_time_to_fill_job(spark: SparkSession, folder: str) -> DataFrame:
     return opening_time_to_fill(read_raw(spark, folder, RAW_OPENINGS), read_raw(spark, folder, APPLICATION_OPENINGS),
                                 mart_from_folder(spark, folder))
+
+
+def expected_hires_by_role_job(spark: SparkSession, folder: str) -> DataFrame:
+    return expected_hires_by_role(mart_from_folder(spark, folder))
+
+
+def waiting_time_between_steps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return waiting_time_between_steps(
+        stage_applications(read_raw(spark, folder, RAW_APPLICATIONS)),
+        stage_interviews(read_raw(spark, folder, RAW_INTERVIEWS)), read_raw(spark, folder, INTERVIEW_PANELS))

@@ -60,6 +60,12 @@ def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {t: read_raw(spark, folder, t) for t in RAW_TABLES}
 
 
+def write_raw_tables(raw: dict[str, DataFrame], folder: str) -> None:
+    """Write raw tables to a new folder, from which :func:`read_raw_tables` reads them."""
+    for table, rows in raw.items():
+        conform(rows, table).write.mode("errorifexists").parquet(raw_path(folder, table))
+
+
 def read_export(spark: SparkSession, path: str, table: str, fmt: str) -> DataFrame:
     """An export of ``table`` in CSV, JSON lines or Parquet, read with the declared schema."""
     schema = RAW_SCHEMAS[table]

@@ -6,6 +6,7 @@ import datetime as dt
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import groupby
+from statistics import median
 
 import pytest
 
@@ -143,6 +144,47 @@ def test_undecided_share(staged, spark, odd):
     assert bag(waiting.undecided_share_by_day(facts, AS_OF).collect()) == bag(want)
 
 
+def test_expected_hires(spark, mart):
+    waits = defaultdict(list)
+    for m in mart.collect():
+        if m.applied_date and m.applied_date <= AS_OF and not (m.decision_date and m.decision_date < m.applied_date):
+            decided = m.decision_date is not None and m.decision_date <= AS_OF
+            waits[m.role_level].append((((m.decision_date if decided else AS_OF) - m.applied_date).days, decided,
+                                        decided and m.passed_interview_count > 0))
+    want = []
+    for role, rows in waits.items():
+        last = max(day for day, _, _ in rows)
+        ended, hired, at = (Counter(d for d, *marks in rows if test(marks)) for test in (
+            lambda marks: marks[0], lambda marks: marks[1], lambda marks: True))
+        risk, share = {last + 1: 0}, {-1: 1.0}
+        for day in range(last, -1, -1):
+            risk[day] = risk[day + 1] + at[day]
+        for day in range(last + 1):
+            share[day] = share[day - 1] * (1 - ended[day] / risk[day])
+        waiting_now = [day for day, decided, _ in rows if not decided]
+        chances = sum(share[day - 1] / share[w] * hired[day] / risk[day]
+                      for w in waiting_now for day in range(w + 1, min(w + 90, last) + 1))
+        if waiting_now:
+            want.append((role, ORDER[role], len(waiting_now), chances))
+    assert want and bag(waiting.expected_hires_by_role(mart, AS_OF).collect()) == bag(want)
+
+
+def test_waiting_time_between_steps(spark, odd, staged):
+    applications, interviews, panels = staged
+    names, held = ["Applied", *STAGES, "Decided"], defaultdict(dict)
+    for i in interviews:
+        for stage in {stage for _, stage in panels.get(i.interview_id, ()) if stage and i.interview_date}:
+            held[i.app_id][stage] = min(held[i.app_id].get(stage, i.interview_date), i.interview_date)
+    moves = defaultdict(list)
+    for app, role, applied, decided in {(a.app_id, a.role_level, a.applied_date, a.decision_date) for a in applications}:
+        steps = [(applied, 0), *[(day, stage) for stage, day in held.get(app, {}).items()], (decided, 5)]
+        steps = sorted(step for step in steps if step[0])
+        for (start, a), (end, b) in zip(steps, steps[1:]):
+            moves[role, names[a], names[b]].append((end - start).days)
+    want = [(*move, len(days), sum(days) / len(days), float(median(days))) for move, days in moves.items()]
+    assert bag(waiting.waiting_time_between_steps_job(spark, odd).collect()) == bag(want)
+
+
 def test_reapplications(spark, odd):
     raw = read_raw(spark, odd, RAW_APPLICATIONS)
     latest = {}
