@@ -23,13 +23,14 @@ from hirelake.llm.text import WordVectors, annotate
 
 # Labelled documents of each label to learn from: a bound on the training work.
 DOCUMENTS_PER_LABEL = 3000
+# This and the next four values were chosen by cross-validation among training documents.
 LANDMARKS = 96
-GAP_WEIGHT = 0.75
-# Characters from the first to the last of a subsequence, at most.
-REACH = 6
+GAP_WEIGHT = 0.9
+# Characters from the first to the last of a subsequence, at most: one may be put in after each letter.
+REACH = 5
 SHARPNESS = 5
 # Words less like any landmark count as not like it: raised, their likeness is nearly 0.
-LEAST_LIKENESS = 0.4
+LEAST_LIKENESS = 0.5
 # Put before each word, so that how a word begins counts as well.
 WORD_START = "^"
 
