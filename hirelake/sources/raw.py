@@ -37,6 +37,8 @@ JSON_OPTIONS = {
     "mode": "FAILFAST",
 }
 EXPORT_FORMATS = ("csv", "json", "parquet")
+# A CSV file whose values may hold line breaks is read by one task, so files are kept small.
+CSV_RECORDS_PER_FILE = 500_000
 
 
 def raw_path(folder: str, table: str) -> str:
@@ -87,7 +89,7 @@ def write_export(df: DataFrame, path: str, fmt: str) -> None:
     """
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer = writer.options(**CSV_WRITE_OPTIONS)
+        writer = writer.options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", CSV_RECORDS_PER_FILE)
     elif fmt == "json":
         writer = writer.options(**JSON_OPTIONS)
     elif fmt != "parquet":

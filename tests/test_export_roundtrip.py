@@ -11,6 +11,7 @@ import pytest
 from hirelake.plans.loading import ingest_ats_export
 from hirelake.runtime import fresh_location
 from hirelake.schemas import RAW_CANDIDATES, RAW_SCHEMAS, RAW_TABLES
+from hirelake.sources import raw
 from hirelake.sources.raw import EXPORT_FORMATS, read_export, read_raw, write_export
 
 LOADED = dt.datetime(2024, 5, 1, 3, 4, 5, 123456)
@@ -62,3 +63,15 @@ def test_salary_keeps_its_digits(spark):
     write_export(df, f"{root}/a", "csv")
     assert read_export(spark, f"{root}/a", "raw_applications", "csv").first().expected_salary \
         == decimal.Decimal("12345.678900000")
+
+
+def test_csv_export_is_written_in_files_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(raw, "CSV_RECORDS_PER_FILE", 2)
+    rows = raw.conform(spark.range(5).coalesce(1).selectExpr(
+        "id AS candidate_id", "'two\nlines' AS full_name", "'' AS source",
+        "DATE'2024-01-01' AS profile_created_date", "TIMESTAMP'2024-01-02 03:04:05' AS loaded_at"), RAW_CANDIDATES)
+    path = f"{fresh_location(spark, 'export-test')}/{RAW_CANDIDATES}"
+    write_export(rows, path, "csv")
+    back = read_export(spark, path, RAW_CANDIDATES, "csv")
+    assert len(back.inputFiles()) == 3
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, rows.collect()))
