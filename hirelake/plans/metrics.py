@@ -1,15 +1,16 @@
 """Reports over the hiring mart and the facts.
 
-Counts of distinct applications per month are the heavy part: each open
-period becomes one row per month it spans (at most the date span, about a
-hundred months), carrying only the columns the count needs; Spark then counts
-distinct (month, id) pairs with partial aggregation, so a long-open placeholder
-application costs one row per month and nothing more.
+Counts of distinct applications per month are the heavy part.  The open periods
+of each application are first cut so that none overlap, then equal periods are
+counted, and only these counts are spread over the months they span.  So no row is
+made for each application and month, and a placeholder application with very many
+rows costs one row per month in which it was applied for.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,11 +41,26 @@ def _active_rows(mart: DataFrame, as_of, keep: list[str]) -> DataFrame:
                                  "applied_date", end, keep)
 
 
+def _active_counts(mart: DataFrame, as_of, counted: str, out: str, by: Sequence[str] = ()) -> DataFrame:
+    """``out``: the distinct values of ``counted`` that are open in each month, for each value of ``by``."""
+    end = F.coalesce(F.col("decision_date"), as_of_date(as_of))
+    periods = (mart.where(F.col("applied_date").isNotNull())
+               .groupBy(counted, *by, month_start("applied_date").alias("first_month"))
+               .agg(F.max(month_start(end)).alias("last_month")))
+    earlier = (Window.partitionBy(counted, *by).orderBy("first_month")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    # A period starts no sooner than the month after all earlier ones of the same value.
+    apart = periods.withColumn("first_month", F.greatest(
+        "first_month", F.add_months(F.max("last_month").over(earlier), 1)))
+    counts = (apart.where(F.col("first_month") <= F.col("last_month"))
+              .groupBy(*by, "first_month", "last_month").agg(F.count(counted).alias(out)))
+    return (explode_active_months(counts, "first_month", F.col("last_month"), [*by, out])
+            .groupBy("active_month", *by).agg(F.sum(out).alias(out)))
+
+
 def monthly_active_applications(mart: DataFrame, as_of=None) -> DataFrame:
     """Distinct applications open in each month, applied month to decision month or as_of."""
-    active = _active_rows(mart, as_of, ["app_id"])
-    return (active.groupBy("active_month")
-            .agg(F.count_distinct("app_id").alias("active_applications"))
+    return (_active_counts(mart, as_of, "app_id", "active_applications")
             .select("active_month", month_label("active_month").alias("month_label"),
                     "active_applications")
             .orderBy("active_month"))
@@ -64,9 +80,7 @@ def approx_monthly_active_applications(mart: DataFrame, as_of=None,
 
 def monthly_active_candidates(mart: DataFrame, as_of=None) -> DataFrame:
     """Distinct candidates with at least one application open in each month."""
-    active = _active_rows(mart, as_of, ["candidate_id"])
-    return (active.groupBy("active_month")
-            .agg(F.count_distinct("candidate_id").alias("active_candidates"))
+    return (_active_counts(mart, as_of, "candidate_id", "active_candidates")
             .select("active_month", month_label("active_month").alias("month_label"),
                     "active_candidates")
             .orderBy("active_month"))
@@ -74,9 +88,7 @@ def monthly_active_candidates(mart: DataFrame, as_of=None) -> DataFrame:
 
 def active_applications_by_role(mart: DataFrame, as_of=None) -> DataFrame:
     """Distinct open applications per month and role level."""
-    active = _active_rows(mart, as_of, ["app_id", "role_level"])
-    return (active.groupBy("active_month", "role_level")
-            .agg(F.count_distinct("app_id").alias("active_applications"))
+    return (_active_counts(mart, as_of, "app_id", "active_applications", ["role_level"])
             .orderBy("active_month", "role_level"))
 
 

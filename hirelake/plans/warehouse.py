@@ -34,29 +34,37 @@ UTC_TODAY_SQL = "date_from_unix_date(CAST(floor(unix_micros(current_timestamp())
 
 # Monthly active applications over a mart table: each row with an applied date
 # is active from its applied month to its decision month (today when open),
-# both included; months are integer offsets plus add_months, so the result does
-# not depend on the session time zone.
+# both included.  Periods of one application are cut so that none overlap, and equal
+# periods are counted before they are spread over their months.  Months are integer
+# offsets plus add_months, so the result does not depend on the session time zone.
 MONTHLY_ACTIVE_APPLICATIONS_SQL = f"""
 SELECT active_month,
        date_format(active_month, 'yyyy-MM') AS month_label,
-       count(DISTINCT app_id) AS active_applications
+       sum(applications) AS active_applications
 FROM (
-  SELECT app_id,
-         explode(CASE WHEN span >= 0
-                      THEN transform(sequence(0, span), k -> add_months(first_month, k))
-                      ELSE CAST(array() AS array<date>) END) AS active_month
+  SELECT applications,
+         explode(transform(sequence(0, (year(last_month) * 12 + month(last_month))
+                                         - (year(first_month) * 12 + month(first_month))),
+                           k -> add_months(first_month, k))) AS active_month
   FROM (
-    SELECT app_id, first_month,
-           (year(last_month) * 12 + month(last_month))
-             - (year(first_month) * 12 + month(first_month)) AS span
+    SELECT first_month, last_month, count(app_id) AS applications
     FROM (
-      SELECT app_id,
-             trunc(applied_date, 'MM') AS first_month,
-             trunc(coalesce(decision_date, {UTC_TODAY_SQL}), 'MM') AS last_month
-      FROM {{mart}}
-      WHERE applied_date IS NOT NULL
-    ) bounds
-  ) spans
+      SELECT app_id, last_month,
+             greatest(first_month, add_months(max(last_month) OVER (
+               PARTITION BY app_id ORDER BY first_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+             ), 1)) AS first_month
+      FROM (
+        SELECT app_id,
+               trunc(applied_date, 'MM') AS first_month,
+               max(trunc(coalesce(decision_date, {UTC_TODAY_SQL}), 'MM')) AS last_month
+        FROM {{mart}}
+        WHERE applied_date IS NOT NULL
+        GROUP BY ALL
+      ) periods
+    ) apart
+    WHERE first_month <= last_month
+    GROUP BY ALL
+  ) counts
 ) months
 GROUP BY active_month
 ORDER BY active_month
