@@ -9,6 +9,8 @@ partial row per key and task, whatever the key's size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,17 +48,18 @@ def surplus_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataF
 
     A key with k rows gives k - 1 rows: every ``order_col`` value of the key,
     repeated as often as it occurs, less one copy of the lowest (NULL lowest).
-    Copies are counted per (key, value) with a map-side combine, then re-expanded,
-    so no task ever holds all rows of one key.
+    Only keys with several rows are looked at again.  Their copies are counted per
+    (key, value) with a map-side combine, then re-expanded.
     """
-    counted = df.groupBy(*keys, order_col).agg(F.count(F.lit(1)).alias("_copies"))
-    kept = lowest_per_key(df.select(*keys, order_col), keys, order_col) \
-        .withColumnRenamed(order_col, "_kept")
-    joined = counted.join(kept, [counted[k].eqNullSafe(kept[k]) for k in keys], "inner") \
-        .select(*[counted[k] for k in keys], counted[order_col], "_copies", "_kept")
-    surplus = F.col("_copies") - F.when(
-        F.col(order_col).eqNullSafe(F.col("_kept")), F.lit(1)).otherwise(F.lit(0))
-    return repeat_rows(joined.withColumn("_n", surplus), "_n").select(*keys, order_col)
+    repeated = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bool_or(F.col(order_col).isNull()).alias("_has_null"),
+        F.min(order_col).alias("_lowest")).where(F.col("_rows") > 1)
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    lowest = F.when(F.col("_has_null"), F.col(order_col).isNull()).otherwise(F.col(order_col) == F.col("_lowest"))
+    counted = (df.select(*keys, order_col).join(repeated, same_key)
+               .groupBy(*keys, order_col, lowest.alias("_is_lowest")).agg(F.count(F.lit(1)).alias("_copies")))
+    surplus = F.col("_copies") - F.col("_is_lowest").cast("int")
+    return repeat_rows(counted.withColumn("_n", surplus), "_n").select(*keys, order_col)
 
 
 def repeat_rows(df: DataFrame, times: str, at_once: int = 10_000) -> DataFrame:

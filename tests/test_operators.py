@@ -16,6 +16,7 @@ from hirelake.operators import (
     running_total,
     surplus_per_key,
 )
+from hirelake.operators import keys
 
 # Slots with NULL keys, NULL ids, repeated ids and a hot key.
 SLOT_ROWS = (
@@ -107,3 +108,13 @@ def test_repeat_rows_beyond_one_portion(spark):
     rows = spark.createDataFrame([("a", 25), ("b", 0), ("c", None), ("d", 10), ("e", -1)], "k string, n bigint")
     got = {r.k: r["count"] for r in repeat_rows(rows, "n", at_once=10).groupBy("k").count().collect()}
     assert got == {"a": 25, "d": 10}
+
+
+def test_surplus_per_key_counts_only_keys_with_several_rows(spark, monkeypatch):
+    counted = []
+    repeat = keys.repeat_rows
+    monkeypatch.setattr(keys, "repeat_rows", lambda rows, times: counted.append(rows.count()) or repeat(rows, times))
+    slots = spark.createDataFrame([(app, app) for app in range(50)] + [(7, 1), (None, 3), (None, None)],
+                                  "app_id bigint, interview_id bigint")
+    assert {tuple(r) for r in surplus_per_key(slots, ["app_id"], "interview_id").collect()} == {(7, 7), (None, 3)}
+    assert counted == [4]
