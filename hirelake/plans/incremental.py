@@ -53,7 +53,13 @@ from hirelake.schemas import (
     RAW_SCHEMAS,
     RAW_TABLES,
 )
-from hirelake.sources.partitions import in_partitions, overwrite_partitions, read_partitions, touched
+from hirelake.sources.partitions import (
+    in_partitions,
+    overwrite_partition,
+    overwrite_partitions,
+    read_partitions,
+    touched,
+)
 
 # A completed run: its number and, for each raw table, the greatest loaded_at that it
 # processed, in microseconds since the epoch.
@@ -135,7 +141,7 @@ class IncrementalWarehouse:
     # -- writing -----------------------------------------------------------
     def _add(self, run: int, name: str, rows: DataFrame) -> None:
         """Add the rows of one run to a table that only grows."""
-        overwrite_partitions(rows.withColumn("run", F.lit(run)), f"{self.root}/{name}", "run")
+        overwrite_partition(rows, f"{self.root}/{name}", "run", run)
 
     def _replace(self, name: str, rows: DataFrame, date: str) -> None:
         """Replace the periods that ``rows`` have by their ``date``."""

@@ -26,7 +26,16 @@ def overwrite_partitions(rows: DataFrame, folder: str, by: str) -> None:
 
     Large partitions are written by several tasks.
     """
-    (rows.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    _overwrite(rows.hint("rebalance", by), folder, by)
+
+
+def overwrite_partition(rows: DataFrame, folder: str, by: str, value: int) -> None:
+    """Replace the partition ``value`` of ``by``; tasks write the rows that they hold, without a shuffle."""
+    _overwrite(rows.withColumn(by, F.lit(value)), folder, by)
+
+
+def _overwrite(rows: DataFrame, folder: str, by: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).parquet(folder))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from hirelake.plans.incremental import RUN, IncrementalWarehouse
 from hirelake.schemas import RAW_SCHEMAS, RAW_TABLES
-from hirelake.sources.partitions import overwrite_partitions, read_partitions
+from hirelake.sources.partitions import overwrite_partition, read_partitions
 from hirelake.streaming.sources import rows_of, tagged_raw_streams
 
 # A metric output: a function of the current hiring mart.
@@ -44,7 +44,7 @@ class StreamingWarehouse:
         try:
             for table in RAW_TABLES:
                 folder = f"{self.root}/raw/{table}"
-                overwrite_partitions(rows_of(batch, table).withColumn("run", F.lit(run)), folder, "run")
+                overwrite_partition(rows_of(batch, table), folder, "run", run)
                 landed = read_partitions(self.spark, folder, StructType([*RAW_SCHEMAS[table], RUN]), "run")
                 new[table] = landed.where(F.col("run") == run).drop("run")
                 old[table] = landed.where(F.col("run") < run).drop("run")
