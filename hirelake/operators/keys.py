@@ -34,13 +34,10 @@ def lowest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     extra = [c for c in df.columns if c not in keys and c != order_col]
     if extra:
         raise ValueError(f"lowest_per_key keeps only keys and {order_col}; drop {extra}")
-    agg = df.groupBy(*keys).agg(
-        F.bool_or(F.col(order_col).isNull()).alias("_has_null"),
-        F.min(order_col).alias("_lowest"),
-    )
-    kept = F.when(F.col("_has_null"), F.lit(None)).otherwise(F.col("_lowest"))
-    return agg.select([kept.cast(df.schema[order_col].dataType).alias(c) if c == order_col
-                       else F.col(c) for c in df.columns])
+    # Structs compare field by field with NULL lowest.  Their minimum is found by sorting, which
+    # takes less memory than a hash table when most keys have one row.
+    lowest = df.groupBy(*keys).agg(F.min(F.struct(order_col)).alias("_lowest"))
+    return lowest.select([F.col(f"_lowest.{c}").alias(c) if c == order_col else F.col(c) for c in df.columns])
 
 
 def surplus_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:

@@ -57,6 +57,7 @@ from hirelake.sources.partitions import (
     in_partitions,
     overwrite_partition,
     overwrite_partitions,
+    overwrite_partitions_in_place,
     read_partitions,
     touched,
 )
@@ -145,7 +146,8 @@ class IncrementalWarehouse:
 
     def _replace(self, name: str, rows: DataFrame, date: str) -> None:
         """Replace the periods that ``rows`` have by their ``date``."""
-        overwrite_partitions(rows.withColumn("period", F.trunc(date, self.period)), f"{self.root}/{name}", "period")
+        overwrite_partitions_in_place(
+            rows.withColumn("period", F.trunc(date, self.period)), f"{self.root}/{name}", "period")
 
     # -- one run -----------------------------------------------------------
     def refresh(self, raw: dict[str, DataFrame]) -> DataFrame:
@@ -192,9 +194,11 @@ class IncrementalWarehouse:
         periods = touched(interviews.select(F.trunc("interview_date", self.period).alias("period")), "period")
         self._add(run, "stg_candidates", candidates)
         self._add(run, "stg_applications", applications)
-        before = self._stored("stg_interviews").where(in_partitions(F.col("period"), periods)).drop("period")
-        self._replace("stg_interviews", lowest_per_key(
-            before.unionByName(interviews), SLOT, "interview_id"), "interview_date")
+        before = self._stored("stg_interviews").where(in_partitions(F.col("period"), periods))
+        slots = before.unionByName(interviews.withColumn("period", F.trunc("interview_date", self.period)))
+        # Grouped by period first, slots come out in the order in which partitions are written.
+        overwrite_partitions_in_place(
+            lowest_per_key(slots, ["period", *SLOT], "interview_id"), f"{self.root}/stg_interviews", "period")
         if "alerts" in self.parts:
             self._apply_alerts(run, new, old, periods)
         if "star" in self.parts:
@@ -229,17 +233,18 @@ class IncrementalWarehouse:
 
     def _apply_mart(self, candidates: DataFrame, applications: DataFrame, interviews: DataFrame) -> None:
         """Make the periods anew of all applications that new rows reach, also through their candidate."""
-        staged = {name: self._stored(f"stg_{name}") for name in ("candidates", "applications", "interviews")}
+        staged = [self._stored(f"stg_{name}") for name in ("candidates", "applications", "interviews")]
         period = F.trunc("applied_date", self.period)
-        reached = (applications.select("app_id").unionByName(interviews.select("app_id")).unionByName(
-            staged["applications"].join(candidates, "candidate_id", "left_semi").select("app_id")))
-        periods = touched(staged["applications"].join(reached, "app_id", "left_semi")
-                         .select(period.alias("period")), "period")
-        # An application may have rows in other periods too, and all of them count its passes.
-        apps = staged["applications"].where(in_partitions(period, periods)).select("app_id")
-        self._replace("dm_hiring_process", dm_hiring_process_from_staged(
-            staged["candidates"], staged["applications"].join(apps, "app_id", "left_semi"),
-            staged["interviews"].join(apps, "app_id", "left_semi")).where(in_partitions(period, periods)), "applied_date")
+        periods = {*touched(applications.select(period.alias("period")), "period")}
+        # Only applications of other periods need to be looked up among the new rows.
+        others = staged[1].where(~in_partitions(period, periods)).select("app_id", "candidate_id", period.alias("period"))
+        same_app = applications.select("app_id").unionByName(interviews.select("app_id"))
+        periods |= {*touched(others.join(same_app, "app_id", "left_semi").unionByName(
+            others.join(candidates, "candidate_id", "left_semi")), "period")}
+        # An application may have rows in several periods, and all of them count towards its passes:
+        # only the rows of the mart are limited to the periods.
+        self._replace("dm_hiring_process", dm_hiring_process_from_staged(*staged).where(
+            in_partitions(period, periods)), "applied_date")
 
     def commit(self, run: int, marks: dict[str, int]) -> None:
         """Record ``run`` as complete."""

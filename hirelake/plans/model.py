@@ -85,9 +85,12 @@ def passes_per_application(stg_interviews: DataFrame, stg_applications: DataFram
 def dm_hiring_process_from_staged(stg_candidates: DataFrame, stg_applications: DataFrame,
                                   stg_interviews: DataFrame) -> DataFrame:
     """The hiring mart from the three staged tables."""
-    facts = fact_applications(stg_applications)
-    app_side = (facts.groupBy(*FACT_APPLICATION_COLUMNS)
-                .agg(F.count(F.lit(1)).alias("_app_rows"))
+    # Dealt out and sorted by application once, for counting equal rows and for the join.  Status and
+    # days follow from the dates.
+    facts = fact_applications(stg_applications).repartition("app_id")
+    follows = ["days_to_decision", "pipeline_status"]
+    app_side = (facts.groupBy(*[c for c in FACT_APPLICATION_COLUMNS if c not in follows])
+                .agg(F.count(F.lit(1)).alias("_app_rows"), *[F.min(c).alias(c) for c in follows])
                 .join(passes_per_application(stg_interviews, stg_applications), "app_id", "left"))
     cand_side = (dim_candidates(stg_candidates)
                  .groupBy("candidate_id", "full_name", "source")

@@ -29,6 +29,15 @@ def overwrite_partitions(rows: DataFrame, folder: str, by: str) -> None:
     _overwrite(rows.hint("rebalance", by), folder, by)
 
 
+def overwrite_partitions_in_place(rows: DataFrame, folder: str, by: str) -> None:
+    """As :func:`overwrite_partitions`, for ``rows`` that a join or an aggregation has just dealt out.
+
+    Tasks write the rows that they hold, without a further shuffle; each adds a file to every
+    partition that it has rows for.
+    """
+    _overwrite(rows, folder, by)
+
+
 def overwrite_partition(rows: DataFrame, folder: str, by: str, value: int) -> None:
     """Replace the partition ``value`` of ``by``; tasks write the rows that they hold, without a shuffle."""
     _overwrite(rows.withColumn(by, F.lit(value)), folder, by)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake.plans.incremental import RUN, IncrementalWarehouse
-from hirelake.schemas import RAW_SCHEMAS, RAW_TABLES
+from hirelake.schemas import RAW_TABLES
 from hirelake.sources.partitions import overwrite_partition, read_partitions
 from hirelake.streaming.sources import rows_of, tagged_raw_streams
 
@@ -39,17 +39,12 @@ class StreamingWarehouse:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function: one warehouse run per micro-batch."""
-        run, new, old = batch_id + 1, {}, {}
-        batch = batch.persist()
-        try:
-            for table in RAW_TABLES:
-                folder = f"{self.root}/raw/{table}"
-                overwrite_partition(rows_of(batch, table), folder, "run", run)
-                landed = read_partitions(self.spark, folder, StructType([*RAW_SCHEMAS[table], RUN]), "run")
-                new[table] = landed.where(F.col("run") == run).drop("run")
-                old[table] = landed.where(F.col("run") < run).drop("run")
-        finally:
-            batch.unpersist()
+        run, folder = batch_id + 1, f"{self.root}/raw"
+        # Written in one pass, so the batch is read once and never held in memory.
+        overwrite_partition(batch, folder, "run", run)
+        landed = read_partitions(self.spark, folder, StructType([*batch.schema, RUN]), "run")
+        new = {table: rows_of(landed.where(F.col("run") == run), table) for table in RAW_TABLES}
+        old = {table: rows_of(landed.where(F.col("run") < run), table) for table in RAW_TABLES}
         self.warehouse.apply(run, new, old)
         self.warehouse.commit(run, {})
         for name, output in self.outputs.items():

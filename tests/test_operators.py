@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from hirelake.operators import (
     surplus_per_key,
 )
 from hirelake.operators import keys
+from hirelake.plans.model import dm_hiring_process_from_staged
 
 # Slots with NULL keys, NULL ids, repeated ids and a hot key.
 SLOT_ROWS = (
@@ -118,3 +120,26 @@ def test_surplus_per_key_counts_only_keys_with_several_rows(spark, monkeypatch):
                                   "app_id bigint, interview_id bigint")
     assert {tuple(r) for r in surplus_per_key(slots, ["app_id"], "interview_id").collect()} == {(7, 7), (None, 3)}
     assert counted == [4]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lowest_per_key_needs_no_hash_table(spark):
+    plan = _plan(lowest_per_key(_slots(spark), ["app_id", "outcome"], "interview_id"))
+    assert "SortAggregate" in plan and "HashAggregate" not in plan
+
+
+def test_mart_deals_applications_out_once(spark):
+    candidates = spark.createDataFrame([(1, "Ann", "Referral", None)], "candidate_id long, full_name string, source string, profile_created_date date")
+    # Application 7 is staged twice as it is and once with another salary.
+    applications = spark.createDataFrame(
+        [(7, 1, "Junior", dt.date(2024, 1, 1), None, pay) for pay in (10, 10, 20)],
+        "app_id long, candidate_id long, role_level string, applied_date date, decision_date date, expected_salary int")
+    interviews = spark.createDataFrame([(1, 7, dt.date(2024, 2, 1), "Passed")], "interview_id long, app_id long, interview_date date, outcome string")
+    mart = dm_hiring_process_from_staged(candidates, applications, interviews)
+    assert "hashpartitioning(app_id" in _plan(mart)
+    assert not re.search(r"hashpartitioning\(app_id#\w+, candidate_id", _plan(mart))
+    assert sorted((r.expected_salary, r.pipeline_status, r.passed_interview_count) for r in mart.collect()) == [
+        (10, "Active", 6), (20, "Active", 3)]
