@@ -46,14 +46,16 @@ def dim_roles(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(ROLE_LEVELS, "role_level string, level_order bigint")
 
 
+def with_decision(applications: DataFrame) -> DataFrame:
+    """Add what follows from the two dates: signed days to decision and Active/Closed status."""
+    status = F.when(F.col("decision_date").isNull(), F.lit("Active")).otherwise(F.lit("Closed"))
+    return applications.withColumns({
+        "days_to_decision": days_between("decision_date", "applied_date"), "pipeline_status": status})
+
+
 def fact_applications(stg_applications: DataFrame) -> DataFrame:
     """Staged applications plus signed days to decision and Active/Closed status."""
-    status = F.when(F.col("decision_date").isNull(), F.lit("Active")).otherwise(F.lit("Closed"))
-    return stg_applications.select(
-        "app_id", "candidate_id", "role_level", "applied_date", "decision_date",
-        "expected_salary",
-        days_between("decision_date", "applied_date").alias("days_to_decision"),
-        status.alias("pipeline_status"))
+    return with_decision(stg_applications).select(*FACT_APPLICATION_COLUMNS)
 
 
 def fact_interviews(stg_interviews: DataFrame, stg_applications: DataFrame) -> DataFrame:
@@ -72,39 +74,42 @@ def fact_interviews(stg_interviews: DataFrame, stg_applications: DataFrame) -> D
 def passes_per_application(stg_interviews: DataFrame, stg_applications: DataFrame) -> DataFrame:
     """(app_id, passes): the number of fact_interviews rows with outcome Passed.
 
-    Equal to staged passes times the application's staged row count, computed
-    from two per-application aggregates instead of the interview join.
+    Equal to staged passes times the application's staged row count.  Both are counted in
+    one aggregation over the two tables, so neither is joined to the other.
     """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    copies = stg_applications.select("app_id", one.alias("_copies"), none.alias("_passes"))
     passes = (stg_interviews.where(F.col("outcome") == PASSED)
-              .groupBy("app_id").agg(F.count(F.lit(1)).alias("_passes")))
-    copies = stg_applications.groupBy("app_id").agg(F.count(F.lit(1)).alias("_copies"))
-    return passes.join(copies, "app_id", "inner").select(
+              .select("app_id", none.alias("_copies"), one.alias("_passes")))
+    counts = copies.unionByName(passes).where(F.col("app_id").isNotNull()).groupBy("app_id").agg(
+        F.sum("_copies").alias("_copies"), F.sum("_passes").alias("_passes"))
+    return counts.where((F.col("_copies") > 0) & (F.col("_passes") > 0)).select(
         "app_id", (F.col("_passes") * F.col("_copies")).alias("passes"))
 
 
 def dm_hiring_process_from_staged(stg_candidates: DataFrame, stg_applications: DataFrame,
                                   stg_interviews: DataFrame) -> DataFrame:
     """The hiring mart from the three staged tables."""
-    # Dealt out and sorted by application once, for counting equal rows and for the join.  Status and
-    # days follow from the dates.
-    facts = fact_applications(stg_applications).repartition("app_id")
-    follows = ["days_to_decision", "pipeline_status"]
-    app_side = (facts.groupBy(*[c for c in FACT_APPLICATION_COLUMNS if c not in follows])
-                .agg(F.count(F.lit(1)).alias("_app_rows"), *[F.min(c).alias(c) for c in follows])
-                .join(passes_per_application(stg_interviews, stg_applications), "app_id", "left"))
+    # Dealt out and sorted by application once, for counting equal rows and for the join.  The least
+    # role level of equal rows is their own; a minimum of text is found by sorting, which takes less
+    # memory than a hash table.  What follows from the dates is added last, so it is never shuffled.
+    keys = ["app_id", "candidate_id", "applied_date", "decision_date", "expected_salary"]
+    app_side = (stg_applications.select(*keys, F.col("role_level").alias("_role")).repartition("app_id")
+                .groupBy(*keys, "_role")
+                .agg(F.count(F.lit(1)).alias("_app_rows"), F.min("_role").alias("role_level")).drop("_role")
+                .join(passes_per_application(stg_interviews, stg_applications), "app_id", "left")
+                .select(*keys, "role_level",
+                        (F.col("_app_rows") * F.coalesce(F.col("passes"), F.lit(0))).alias("_passed")))
     cand_side = (dim_candidates(stg_candidates)
                  .groupBy("candidate_id", "full_name", "source")
                  .agg(F.count(F.lit(1)).alias("_cand_rows")))
-    joined = app_side.join(cand_side, "candidate_id", "inner")
-    passed = (F.col("_app_rows") * F.col("_cand_rows")
-              * F.coalesce(F.col("passes"), F.lit(0))).cast("long")
-    return joined.select(
+    return with_decision(app_side.join(cand_side, "candidate_id", "inner")).select(
         "app_id", "candidate_id",
         F.col("full_name").alias("candidate_name"),
         F.col("source").alias("candidate_source"),
         "role_level", "applied_date", "decision_date", "pipeline_status",
         "days_to_decision", "expected_salary",
-        passed.alias("passed_interview_count"))
+        (F.col("_passed") * F.col("_cand_rows")).cast("long").alias("passed_interview_count"))
 
 
 def dm_hiring_process(raw_candidates: DataFrame, raw_applications: DataFrame,
