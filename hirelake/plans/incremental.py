@@ -227,7 +227,9 @@ class IncrementalWarehouse:
     def _apply_interview_fact(self, applications: DataFrame, periods: list) -> None:
         """Make the periods anew that have new interviews, or interviews of new applications."""
         interviews = self._stored("stg_interviews")
-        reached = {*periods, *touched(interviews.join(applications, "app_id", "left_semi"), "period")}
+        # Only interviews of other periods need to be looked up among the new applications.
+        others = interviews.where(~in_partitions(F.col("period"), periods))
+        reached = {*periods, *touched(others.join(applications, "app_id", "left_semi"), "period")}
         self._replace("fact_interviews", fact_interviews(
             interviews.where(in_partitions(F.col("period"), reached)), self._stored("stg_applications")), "interview_date")
 
