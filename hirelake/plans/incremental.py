@@ -240,9 +240,10 @@ class IncrementalWarehouse:
         periods = {*touched(applications.select(period.alias("period")), "period")}
         # Only applications of other periods need to be looked up among the new rows.
         others = staged[1].where(~in_partitions(period, periods)).select("app_id", "candidate_id", period.alias("period"))
-        same_app = applications.select("app_id").unionByName(interviews.select("app_id"))
-        periods |= {*touched(others.join(same_app, "app_id", "left_semi").unionByName(
-            others.join(candidates, "candidate_id", "left_semi")), "period")}
+        if touched(others, "period"):
+            same_app = applications.select("app_id").unionByName(interviews.select("app_id"))
+            periods |= {*touched(others.join(same_app, "app_id", "left_semi").unionByName(
+                others.join(candidates, "candidate_id", "left_semi")), "period")}
         # An application may have rows in several periods, and all of them count towards its passes:
         # only the rows of the mart are limited to the periods.
         self._replace("dm_hiring_process", dm_hiring_process_from_staged(*staged).where(

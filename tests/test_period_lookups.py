@@ -42,3 +42,8 @@ def _first_run(spark, part):
 def test_interview_fact_looks_up_other_periods_only(spark, lookups):
     assert _first_run(spark, "star").table("fact_interviews").count() == 1
     assert [found for joined, found in lookups if joined] == [[]]
+
+
+def test_mart_joins_nothing_when_no_other_period_is_left(spark, lookups):
+    assert _first_run(spark, "mart").table("dm_hiring_process").first().passed_interview_count == 1
+    assert not [found for joined, found in lookups if joined]
